@@ -149,7 +149,8 @@ def monthly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_median_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = summary.with_periods(backfill_facts(spark, data_dir).where(F.col("transaction_date").isNotNull()))
+    facts = summary.with_periods(backfill_facts(spark, data_dir)
+                                 .where(F.col("transaction_date").isNotNull() & F.col("eur_amount").isNotNull()))
     labels = facts.groupBy("year", "month", "_key").agg(F.min("country").alias("country"))
     med = distribution.exact_median(facts, ["year", "month", "_key"], "eur_amount")
     cond = ((med["year"] == labels["year"]) & (med["month"] == labels["month"])
