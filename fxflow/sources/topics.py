@@ -32,14 +32,15 @@ def _from_kafka(df: DataFrame) -> DataFrame:
 
 def read_topic(spark: SparkSession, path_or_servers: str, topics: str | Iterable[str] | None = None,
                streaming: bool = False, fmt: str = "parquet",
-               starting: str = "earliest", options: dict | None = None) -> DataFrame:
+               starting: str = "earliest", options: dict | None = None,
+               file_glob: str | None = None) -> DataFrame:
     """Messages of ``topics`` (all topics when None).
 
     ``starting`` is the Kafka start position of a new stream query:
     ``"earliest"`` replays the backlog, ``"latest"`` skips it.  A restarted
-    query always resumes from its checkpoint instead.  For file transports a
-    stream starts at the beginning unless ``starting == "latest"``, in which
-    case only files that appear after the query starts are read.
+    query always resumes from its checkpoint instead.  For file transports
+    ``path_or_servers`` is a folder and ``file_glob`` selects the files in it
+    that hold topic records.
     """
     if isinstance(topics, str):
         topics = [topics]
@@ -58,16 +59,18 @@ def read_topic(spark: SparkSession, path_or_servers: str, topics: str | Iterable
             reader = reader.option(k, v)
         return _from_kafka(reader.load())
 
+    if file_glob:
+        opts.setdefault("pathGlobFilter", file_glob)
     if streaming:
         reader = spark.readStream.schema(schemas.MESSAGES)
-        if starting == "latest":
-            opts.setdefault("latestFirst", "false")
-            opts.setdefault("maxFileAge", "0s")
         for k, v in opts.items():
             reader = reader.option(k, v)
         df = reader.format(fmt).load(path_or_servers)
     else:
-        df = spark.read.schema(schemas.MESSAGES).format(fmt).load(path_or_servers)
+        reader = spark.read.schema(schemas.MESSAGES)
+        for k, v in opts.items():
+            reader = reader.option(k, v)
+        df = reader.format(fmt).load(path_or_servers)
     if topics:
         df = df.where(F.col("topic").isin(topics))
     return df
