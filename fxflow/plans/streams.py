@@ -114,3 +114,13 @@ def summary_restatements(spark: SparkSession, data_dir: str,
                      (F.col("_c1").cast("double") / 100).alias("total_eur_final"))
     return out.where((F.col("transactions_at_cutoff") != F.col("transactions_final"))
                      | ~F.col("total_eur_at_cutoff").eqNullSafe(F.col("total_eur_final")))
+
+
+def transactions_in_eur_streamed_rates(spark: SparkSession, data_dir: str, source: TopicSource | None = None,
+                                       run_dir: str | None = None) -> DataFrame:
+    """EUR facts with quotes from the rate stream; days are revisited as rates arrive."""
+    from fxflow.streaming import revisit
+    run = run_dir or new_run_dir(spark, "transactions_in_eur_streamed_rates")
+    revisit.start(spark, source or topic_source(data_dir), inputs.customers(spark, data_dir),
+                  run).awaitTermination()
+    return revisit.facts(spark, run)

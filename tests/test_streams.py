@@ -80,3 +80,15 @@ def test_rate_ingest_keeps_every_delivery(spark, sf001):
     want = (d.where((F.col("from_currency") == "GBP") & F.col("rate").isNotNull() & (F.col("rate") != 1))
             .select("to_currency", "effective_date", "rate"))
     assert normalize(got.collect()) == normalize(want.collect())
+
+
+def test_streamed_rates_equal_batch_with_final_quotes(spark, sf001, topic_parts):
+    from fxflow.operators import conversion, decode
+    from fxflow.streaming.revisit import latest_quotes
+    got = _run_in_two_steps(spark, streams.transactions_in_eur_streamed_rates, sf001, topic_parts)
+    msgs = inputs.messages(spark, sf001)
+    quotes = ingest.accepted_rates(ingest.rate_outcomes(msgs)).select(
+        "to_currency", "effective_date", "rate", "published_at", "topic_partition", "message_offset")
+    want = conversion.convert(decode.decode_transactions(msgs), inputs.customers(spark, sf001),
+                              latest_quotes(quotes))
+    assert normalize(got.collect()) == normalize(want.collect())
