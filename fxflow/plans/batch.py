@@ -307,3 +307,17 @@ def topic_file_reconciliation(spark: SparkSession, data_dir: str,
     file_rows = inputs.transactions(spark, data_dir).where(in_period)
     bus_rows = decode.decode_transactions(inputs.messages(spark, data_dir)).where(in_period)
     return topics.reconcile(file_rows, bus_rows, cols)
+
+
+# ---------------------------------------------------------------- models
+
+def rate_forecast(spark: SparkSession, data_dir: str, horizon: int = 15, window_days: int = 60) -> DataFrame:
+    """Each currency's quote for the ``horizon`` days after its last quote (linear trend)."""
+    from fxflow.operators.forecast import linear_trend
+    return linear_trend(rate_load(spark, data_dir), horizon, window_days)
+
+
+def transaction_anomalies(spark: SparkSession, data_dir: str, z_threshold: float = 3.0) -> DataFrame:
+    """Converted transactions scored against their customer's usual size and currencies."""
+    from fxflow.operators.anomalies import score
+    return score(backfill_facts(spark, data_dir, extra=["currency"]), z_threshold)
