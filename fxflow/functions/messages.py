@@ -27,15 +27,23 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def json_string_array(text: Column) -> Column:
+    """The text parsed as the elements of a JSON array of strings (null if invalid)."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+
+
+def unwrap_parsed(text: Column, arr: Column) -> Column:
+    """The decoded string when ``text`` is exactly one JSON string literal, else null."""
+    return F.when(text.startswith('"') & (F.size(arr) == 1), F.get(arr, 0))
+
+
 def unwrap_message(text: Column) -> Column:
     """Decode a JSON string literal; null when the text is not exactly one.
 
     The text is wrapped in brackets and parsed as ``array<string>``, so JSON
     escapes (``\\n``, ``\\"``, ``\\u00e9``) are decoded by Spark's JSON parser.
     """
-    arr = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    ok = text.startswith('"') & (F.size(arr) == 1)
-    return F.when(ok, F.get(arr, 0))
+    return unwrap_parsed(text, json_string_array(text))
 
 
 def strip_line_end(line: Column) -> Column:
@@ -48,13 +56,17 @@ def csv_fields(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(_FIELDS), F.lit(1))
 
 
-def field_value(raw: Column) -> Column:
-    """Unquote one raw CSV field; empty fields become null. No trimming."""
-    unquoted = F.when(
+def unquote(raw: Column) -> Column:
+    """Strip the quotes of a quoted CSV field and undouble inner quotes."""
+    return F.when(
         raw.rlike(_QUOTED),
         F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"'),
     ).otherwise(raw)
-    return F.when(unquoted != "", unquoted)
+
+
+def field_value(raw: Column) -> Column:
+    """Unquote one raw CSV field; empty fields become null. No trimming."""
+    return F.when(unquote(raw) != "", unquote(raw))
 
 
 def field(fields: Column, i: int) -> Column:
@@ -62,6 +74,11 @@ def field(fields: Column, i: int) -> Column:
     return field_value(F.get(fields, i))
 
 
+def field_values(fields: Column) -> Column:
+    """All fields of a field array, unquoted (empty fields null)."""
+    return F.transform(F.transform(fields, unquote), lambda v: F.when(v != "", v))
+
+
 def is_decimal_text(s: Column) -> Column:
     return s.rlike(DECIMAL_PATTERN)
 

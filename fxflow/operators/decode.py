@@ -23,48 +23,62 @@ from fxflow.functions import messages as M
 _POSITION = ["topic", "topic_partition", "message_offset"]
 
 
-def _typed(topic: str, fields: Column) -> tuple[dict[str, Column], Column, Column]:
-    """Typed columns of a topic, plus 'number ok' and 'date ok' predicates."""
+def _typed(topic: str, vals: Column) -> tuple[dict[str, Column], list[tuple[str, str]]]:
+    """Typed columns of a topic, and (raw, typed) column pairs for the number and date checks."""
     names = schemas.TOPIC_FIELDS[topic]
-    raw = {n: M.field(fields, i) for i, n in enumerate(names)}
-    cols = dict(raw)
+    cols = {n: F.get(vals, i) for i, n in enumerate(names)}
     if topic == schemas.TRANSACTIONS_TOPIC:
-        cols["amount"] = M.parse_decimal(raw["amount"], 18, 2)
-        cols["transaction_date"] = M.parse_date(raw["transaction_date"])
-        num_ok = raw["amount"].isNull() | cols["amount"].isNotNull()
-        date_ok = raw["transaction_date"].isNull() | cols["transaction_date"].isNotNull()
+        cols["amount"] = M.parse_decimal(cols["amount"], 18, 2)
+        cols["transaction_date"] = M.parse_date(cols["transaction_date"])
+        checks = [("amount", "number"), ("transaction_date", "date")]
     elif topic == schemas.RATES_TOPIC:
-        cols["rate"] = M.parse_decimal(raw["rate"], 18, 8)
-        cols["effective_date"] = M.parse_date(raw["effective_date"])
-        num_ok = raw["rate"].isNull() | cols["rate"].isNotNull()
-        date_ok = raw["effective_date"].isNull() | cols["effective_date"].isNotNull()
+        cols["rate"] = M.parse_decimal(cols["rate"], 18, 8)
+        cols["effective_date"] = M.parse_date(cols["effective_date"])
+        checks = [("rate", "number"), ("effective_date", "date")]
     elif topic == schemas.CUSTOMERS_TOPIC:
-        cols["customer_age"] = M.parse_int(raw["customer_age"])
-        num_ok = raw["customer_age"].isNull() | cols["customer_age"].isNotNull()
-        date_ok = F.lit(True)
+        cols["customer_age"] = M.parse_int(cols["customer_age"])
+        checks = [("customer_age", "number")]
     else:
         raise ValueError(f"unknown topic {topic!r}")
-    return cols, num_ok, date_ok
+    return cols, checks
 
 
 def parse_messages(messages: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
     """Messages of one topic with typed columns, ``raw`` text and ``reason``.
 
     ``keep`` lists message columns to carry along (default: position and
-    ``published_at``).  Accepted rows have a null ``reason``.
+    ``published_at``).  Accepted rows have a null ``reason``.  The JSON
+    parse, the field split and the unquoting each run once per message.
     """
     keep = keep if keep is not None else ["topic_partition", "message_offset", "published_at"]
     names = schemas.TOPIC_FIELDS[topic]
     base = messages.select(*keep, M.message_text(F.col("message_value")).alias("raw"))
-    line = M.strip_line_end(M.unwrap_message(F.col("raw")))
-    base = base.withColumn("_line", line).withColumn("_fields", M.csv_fields(F.col("_line")))
-    cols, num_ok, date_ok = _typed(topic, F.col("_fields"))
+    base = base.withColumn("_arr", M.json_string_array(F.col("raw")))
+    # The line and its fields are produced by a generator over a one-element
+    # array: filters on the result (e.g. on ``reason``) cannot be pushed below
+    # it, so the JSON parse and the regular expressions run once per message
+    # instead of once per reference.
+    line = M.strip_line_end(M.unwrap_parsed(F.col("raw"), F.col("_arr")))
+    parsed = F.transform(F.array(line), lambda l: F.struct(
+        l.alias("_line"), M.field_values(M.csv_fields(l)).alias("_vals")))
+    base = base.select(*keep, "raw", F.inline(parsed))
+    cols, checks = _typed(topic, F.col("_vals"))
+    typed = base.select(*keep, "raw", "_line", "_vals", *[cols[n].alias(n) for n in names])
+    bad_number = F.lit(False)
+    bad_date = F.lit(False)
+    for name, kind in checks:
+        raw_value = F.get(F.col("_vals"), names.index(name))
+        bad = raw_value.isNotNull() & F.col(name).isNull()
+        if kind == "number":
+            bad_number = bad_number | bad
+        else:
+            bad_date = bad_date | bad
     reason = (F.when(F.col("_line").isNull(), "not_json")
-              .when(F.size("_fields") != len(names), "field_count")
-              .when(M.field(F.col("_fields"), 0) == names[0], "header")
-              .when(~num_ok, "bad_number")
-              .when(~date_ok, "bad_date"))
-    return base.select(*keep, "raw", *[cols[n].alias(n) for n in names], reason.alias("reason"))
+              .when(F.size("_vals") != len(names), "field_count")
+              .when(F.get(F.col("_vals"), 0) == names[0], "header")
+              .when(bad_number, "bad_number")
+              .when(bad_date, "bad_date"))
+    return typed.select(*keep, "raw", *names, reason.alias("reason"))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
