@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxflow.operators.dimensions import BASE
+from fxflow.operators.joins import MAX_BROADCAST_ROWS, skew_aware_join
 
 FACT_COLUMNS = ["transaction_id", "customer_id", "transaction_date", "country", "eur_amount"]
 
@@ -53,7 +54,7 @@ def _quote_joins(tx: DataFrame, quotes: DataFrame, target: str, base: str, how:
 
 def convert(transactions: DataFrame, customers: DataFrame | None, quotes: DataFrame,
             target: str = "EUR", base: str = BASE, amount_name: str = "eur_amount",
-            extra: list[str] | None = None) -> DataFrame:
+            extra: list[str] | None = None, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Facts: transactions of known customers on days with a ``target`` quote.
 
     ``customers`` is the cleaned customer table (one row per id) and
@@ -71,13 +72,16 @@ def convert(transactions: DataFrame, customers: DataFrame | None, quotes: DataFr
     out = _quote_joins(tx, quotes, target, base, "inner")
     out = out.withColumn(amount_name, _target_amount(target, base, F.col("_src"), F.col("_tgt")))
     if customers is not None:
-        out = out.join(customers.select("customer_id", "country"), "customer_id", "inner")
+        out = skew_aware_join(out.where(F.col("customer_id").isNotNull()),
+                              customers.select("customer_id", "country"), "customer_id", "inner",
+                              max_broadcast_rows)
     cols = ["transaction_id", "customer_id", "transaction_date", "country", amount_name]
     return out.select(*cols, *[c for c in extra if c not in cols])
 
 
 def annotate_conversion(transactions: DataFrame, customers: DataFrame, quotes: DataFrame,
-                        target: str = "EUR", base: str = BASE) -> DataFrame:
+                        target: str = "EUR", base: str = BASE,
+                        max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Every input row with its conversion outcome.
 
     Adds ``country``, ``eur_amount`` and ``reason``: null for a converted
@@ -89,7 +93,8 @@ def annotate_conversion(transactions: DataFrame, customers: DataFrame, quotes: D
     tx = transactions
     cust = customers.select("customer_id", F.col("country").alias("_country"),
                             F.lit(True).alias("_known"))
-    with_key = tx.where(F.col("customer_id").isNotNull()).join(cust, "customer_id", "left")
+    with_key = skew_aware_join(tx.where(F.col("customer_id").isNotNull()), cust, "customer_id", "left",
+                               max_broadcast_rows)
     no_key = (tx.where(F.col("customer_id").isNull())
               .withColumn("_country", F.lit(None).cast("string"))
               .withColumn("_known", F.lit(None).cast("boolean")))

@@ -24,16 +24,35 @@ def with_periods(facts: DataFrame, date_col: str = "transaction_date") -> DataFr
 
 
 def measures(amount: str = "eur_amount") -> list[Column]:
+    """Measures over fact rows (used where no label is aggregated)."""
     return [F.count(F.lit(1)).alias("number_of_transactions"),
             F.count_distinct("customer_id").alias("number_of_customers"),
             rounded_total(F.col(amount)).alias("total_amount_eur")]
 
 
+def pre_aggregate(facts: DataFrame, keys: list[str], amount: str = "eur_amount") -> DataFrame:
+    """Collapse facts to one row per (keys, label, customer) with count and cents.
+
+    Only fixed-width buffers are used, so Spark runs a hash aggregation with
+    map-side combining over the full fact volume; string minima (the shown
+    label) and distinct counts then work on this much smaller set.
+    """
+    return (facts.groupBy(*keys, "country", "customer_id")
+            .agg(F.count(F.lit(1)).alias("_n"), F.sum(cents(F.col(amount))).alias("_c")))
+
+
+def measures_of_partials() -> list[Column]:
+    """Measures over ``pre_aggregate`` rows (same values as ``measures`` over facts)."""
+    return [F.sum("_n").alias("number_of_transactions"),
+            F.count_distinct("customer_id").alias("number_of_customers"),
+            cents_to_amount(F.sum("_c")).alias("total_amount_eur")]
+
+
 def monthly_summary(facts: DataFrame, keep_key: bool = False) -> DataFrame:
     """Count, distinct customers and EUR total per year, month and country group."""
-    agg = (with_periods(facts.where(F.col("transaction_date").isNotNull()))
-           .groupBy("year", "month", "_key")
-           .agg(F.min("country").alias("country"), *measures()))
+    keys = ["year", "month", "_key"]
+    pre = pre_aggregate(with_periods(facts.where(F.col("transaction_date").isNotNull())), keys)
+    agg = pre.groupBy(*keys).agg(F.min("country").alias("country"), *measures_of_partials())
     cols = ["month", "year", "number_of_transactions", "country", "number_of_customers",
             "total_amount_eur"]
     return agg.select(*cols, *(["_key"] if keep_key else []))
@@ -46,29 +65,30 @@ def report_order(summary: DataFrame) -> DataFrame:
 
 def summary_by(facts: DataFrame, extra_keys: list[str]) -> DataFrame:
     """Monthly summary split further by ``extra_keys`` (e.g. transaction_type)."""
-    return (with_periods(facts.where(F.col("transaction_date").isNotNull()))
-            .groupBy("year", "month", "_key", *extra_keys)
-            .agg(F.min("country").alias("country"), *measures())
+    keys = ["year", "month", "_key", *extra_keys]
+    pre = pre_aggregate(with_periods(facts.where(F.col("transaction_date").isNotNull())), keys)
+    return (pre.groupBy(*keys).agg(F.min("country").alias("country"), *measures_of_partials())
             .select("year", "month", "country", *extra_keys, "number_of_transactions",
                     "number_of_customers", "total_amount_eur"))
 
 
 def daily_totals(facts: DataFrame) -> DataFrame:
-    return (facts.where(F.col("transaction_date").isNotNull())
-            .withColumn("_key", country_key(F.col("country")))
-            .groupBy("transaction_date", "_key")
-            .agg(F.min("country").alias("country"), *measures())
+    keys = ["transaction_date", "_key"]
+    pre = pre_aggregate(facts.where(F.col("transaction_date").isNotNull())
+                        .withColumn("_key", country_key(F.col("country"))), keys)
+    return (pre.groupBy(*keys).agg(F.min("country").alias("country"), *measures_of_partials())
             .select("transaction_date", "country", "number_of_transactions",
                     "number_of_customers", "total_amount_eur"))
 
 
 def rollup(facts: DataFrame) -> DataFrame:
     """Measures at four levels: (month, country), month, country and all."""
-    base = with_periods(facts.where(F.col("transaction_date").isNotNull()))
+    pre = pre_aggregate(with_periods(facts.where(F.col("transaction_date").isNotNull())),
+                        ["year", "month", "_key"])
     sets = [[F.col("year"), F.col("month"), F.col("_key")], [F.col("year"), F.col("month")],
             [F.col("_key")], []]
-    agg = (base.groupingSets(sets, "year", "month", "_key")
-           .agg(F.grouping_id().alias("_gid"), F.min("country").alias("country"), *measures()))
+    agg = (pre.groupingSets(sets, "year", "month", "_key")
+           .agg(F.grouping_id().alias("_gid"), F.min("country").alias("country"), *measures_of_partials()))
     # grouping_id bits (year, month, _key): 0 -> all three, 1 -> year+month,
     # 6 -> _key only, 7 -> none.
     level = (F.when(F.col("_gid") == 0, "month_country").when(F.col("_gid") == 1, "month")
@@ -102,9 +122,11 @@ def ytd_totals(summary_with_key: DataFrame) -> DataFrame:
 
 def currency_mix(facts_with_currency: DataFrame) -> DataFrame:
     base = with_periods(facts_with_currency.where(F.col("transaction_date").isNotNull()))
-    agg = (base.groupBy("year", "month", "_key", "currency")
-           .agg(F.min("country").alias("_label"), F.count(F.lit(1)).alias("number_of_transactions"),
-                F.sum(cents(F.col("eur_amount"))).alias("_cents")))
+    pre = (base.groupBy("year", "month", "_key", "currency", "country")
+           .agg(F.count(F.lit(1)).alias("_n"), F.sum(cents(F.col("eur_amount"))).alias("_c")))
+    agg = (pre.groupBy("year", "month", "_key", "currency")
+           .agg(F.min("country").alias("_label"), F.sum("_n").alias("number_of_transactions"),
+                F.sum("_c").alias("_cents")))
     w = Window.partitionBy("year", "month", "_key")
     total = F.sum("_cents").over(w)
     share = F.try_divide(F.col("_cents").cast("double"), F.when(total != 0, total.cast("double")))
@@ -114,8 +136,10 @@ def currency_mix(facts_with_currency: DataFrame) -> DataFrame:
 
 
 def customer_totals(facts: DataFrame) -> DataFrame:
-    return (facts.groupBy("customer_id")
-            .agg(F.min("country").alias("country"), F.count(F.lit(1)).alias("number_of_transactions"),
+    # A customer's facts all carry the same country, so grouping by both keeps
+    # every buffer fixed-width (hash aggregation) without changing the groups.
+    return (facts.groupBy("customer_id", "country")
+            .agg(F.count(F.lit(1)).alias("number_of_transactions"),
                  rounded_total(F.col("eur_amount")).alias("total_amount_eur"),
                  F.min("transaction_date").alias("first_date"),
                  F.max("transaction_date").alias("last_date")))
@@ -127,13 +151,12 @@ def top_customers(facts: DataFrame, k: int = 10) -> DataFrame:
     ``row_number() <= k`` lets Spark insert a group limit before the window's
     shuffle, so each task forwards at most ``k`` customers per group.
     """
-    per = (with_periods(facts.where(F.col("transaction_date").isNotNull()))
-           .groupBy("year", "month", "_key", "customer_id")
-           .agg(F.min("country").alias("_label"), F.sum(cents(F.col("eur_amount"))).alias("_cents"),
-                F.count(F.lit(1)).alias("number_of_transactions"))
+    keys = ["year", "month", "_key"]
+    pre = pre_aggregate(with_periods(facts.where(F.col("transaction_date").isNotNull())), keys)
+    per = (pre.groupBy(*keys, "customer_id")
+           .agg(F.sum("_c").alias("_cents"), F.sum("_n").alias("number_of_transactions"))
            .where(F.col("_cents").isNotNull()))
-    labels = (with_periods(facts.where(F.col("transaction_date").isNotNull()))
-              .groupBy("year", "month", "_key").agg(F.min("country").alias("country")))
+    labels = pre.groupBy(*keys).agg(F.min("country").alias("country"))
     w = Window.partitionBy("year", "month", "_key").orderBy(F.desc("_cents"), F.asc("customer_id"))
     ranked = per.withColumn("customer_rank", F.row_number().over(w)).where(F.col("customer_rank") <= k)
     cond = ((ranked["year"] == labels["year"]) & (ranked["month"] == labels["month"])
@@ -155,12 +178,13 @@ def first_months(facts: DataFrame) -> DataFrame:
 def new_vs_returning(facts: DataFrame) -> DataFrame:
     active = (with_periods(facts.where(F.col("transaction_date").isNotNull()
                                        & F.col("customer_id").isNotNull()))
-              .groupBy("year", "month", "_key", "customer_id").agg(F.min("country").alias("_label")))
+              .groupBy("year", "month", "_key", "customer_id", F.col("country").alias("_label")).count()
+              .drop("count"))
     joined = active.join(first_months(facts), "customer_id")
     is_new = (F.col("year") * 12 + F.col("month") - 1) == F.col("_first")
     return (joined.groupBy("year", "month", "_key")
-            .agg(F.min("_label").alias("country"), F.count(F.lit(1)).alias("active_customers"),
-                 F.count(F.when(is_new, 1)).alias("new_customers"))
+            .agg(F.min("_label").alias("country"), F.count_distinct("customer_id").alias("active_customers"),
+                 F.count_distinct(F.when(is_new, F.col("customer_id"))).alias("new_customers"))
             .select("year", "month", "country", "active_customers", "new_customers",
                     (F.col("active_customers") - F.col("new_customers")).alias("returning_customers")))
 

@@ -174,11 +174,13 @@ def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_monthly_customers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    keys = ["year", "month", "_key"]
     facts = summary.with_periods(backfill_facts(spark, data_dir).where(F.col("transaction_date").isNotNull()))
-    return (facts.groupBy("year", "month", "_key")
-            .agg(F.min("country").alias("country"), F.count(F.lit(1)).alias("number_of_transactions"),
+    pre = summary.pre_aggregate(facts, keys)
+    return (pre.groupBy(*keys)
+            .agg(F.min("country").alias("country"), F.sum("_n").alias("number_of_transactions"),
                  F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
-                 summary.rounded_total(F.col("eur_amount")).alias("total_amount_eur"))
+                 (F.sum("_c").cast("double") / 100).alias("total_amount_eur"))
             .select("month", "year", "number_of_transactions", "country", "approx_customers",
                     "total_amount_eur"))
 

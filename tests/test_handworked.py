@@ -116,3 +116,16 @@ def test_heavy_hitters_exact(spark):
     got = {r[0]: r[1] for r in distribution.heavy_hitters(spark.createDataFrame(rows, "customer_id string"),
                                                           "customer_id", 0.01).collect()}
     assert got["hot"] == 40 and "c1" not in got and None not in got
+
+
+def test_conversion_with_hot_customer_split(spark):
+    """Forcing the shuffle path: the hot customer is split off and broadcast."""
+    cust = dimensions.clean_customers(_customers(spark))
+    q = dimensions.clean_rates(_rates(spark))
+    tx = _transactions(spark)
+    small = sorted(map(tuple, conversion.convert(tx, cust, q).collect()))
+    split = sorted(map(tuple, conversion.convert(tx, cust, q, max_broadcast_rows=0).collect()))
+    assert small == split
+    a = sorted(map(tuple, conversion.annotate_conversion(tx, cust, q).collect()), key=str)
+    b = sorted(map(tuple, conversion.annotate_conversion(tx, cust, q, max_broadcast_rows=0).collect()), key=str)
+    assert a == b
