@@ -59,7 +59,6 @@ def rate_conflicts(rates: DataFrame, base: str = BASE) -> DataFrame:
 
 def customer_conflicts(customers: DataFrame) -> DataFrame:
     """Customers listed more than once, telling exact repeats from conflicts."""
-    row = F.struct("country", "customer_age", "customer_gender")
     per_row = (customers.groupBy("customer_id", "country", "customer_age", "customer_gender")
                .agg(F.count(F.lit(1)).alias("n")))
     return (per_row.groupBy("customer_id")
