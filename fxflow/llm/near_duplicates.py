@@ -27,7 +27,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 class _WordHashes(dict):
     """Hash of a piece between blanks without its outer punctuation; 0 if nothing is left."""
 
-    max_pieces = 1_000_000
+    max_pieces = 300_000
 
     def __missing__(self, piece: str) -> int:
         word = piece.strip(_PUNCTUATION)

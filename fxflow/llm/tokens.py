@@ -42,7 +42,7 @@ def _word_merger(path: str):
 class _Cache(dict):
     """Ids of a piece as little-endian unsigned 32-bit values; bounded in size."""
 
-    max_pieces, max_chars = 1_000_000, 40
+    max_pieces, max_chars = 300_000, 30
 
     def __init__(self, tokenizer, merge_word):
         super().__init__()

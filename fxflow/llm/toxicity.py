@@ -33,7 +33,7 @@ def _buckets_of(piece: str) -> tuple[int, ...]:
 class _Terms(dict):
     """Piece of text to its terms' places among the chosen ones; pieces are remembered up to a bound."""
 
-    max_pieces = 500_000
+    max_pieces = 250_000
 
     def __init__(self, place_of: dict[int, int] | None = None):
         super().__init__()
