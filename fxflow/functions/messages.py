@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 # One CSV field: a double-quoted field (doubled quotes inside) that ends at a
 # comma or the end of the line, or else any run of non-comma characters.
 _FIELD = r'(?:"(?:[^"]|"")*+"(?=,|\z)|[^,]*+)'
-_FIELDS = r"(?:^|,)(" + _FIELD + ")"
+_FIELDS = ",(" + _FIELD + ")"
+_JSON_STRING = r'(?s)^"(?:[^"\\]|\\.)*+"\s*\z'
 _QUOTED = r'^"(?:[^"]|"")*"\z'
 
 DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
@@ -34,7 +35,7 @@ def json_string_array(text: Column) -> Column:
 
 def unwrap_parsed(text: Column, arr: Column) -> Column:
     """The decoded string when ``text`` is exactly one JSON string literal, else null."""
-    return F.when(text.startswith('"') & (F.size(arr) == 1), F.get(arr, 0))
+    return F.when(text.rlike(_JSON_STRING), F.get(arr, 0))
 
 
 def unwrap_message(text: Column) -> Column:
@@ -52,8 +53,11 @@ def strip_line_end(line: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """Split a CSV line into its raw fields (quotes still in place)."""
-    return F.regexp_extract_all(line, F.lit(_FIELDS), F.lit(1))
+    """Split a CSV line into its raw fields (quotes still in place).
+
+    A comma is put in front, so that every field, also an empty first one, follows a comma.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELDS), F.lit(1))
 
 
 def unquote(raw: Column) -> Column:
@@ -119,8 +123,12 @@ def wrap_message(line: Column) -> Column:
     Spark's JSON writer escapes double quote, backslash and control
     characters and leaves other characters as literal UTF-8; serialising a
     one-element array and dropping the brackets yields the string literal.
+    Its short escapes of tab, backspace and form feed are written out by code.
     """
     js = F.to_json(F.array(line))
+    for short, code in (("t", "0009"), ("b", "0008"), ("f", "000C")):
+        # An escape begins at a backslash that is not itself escaped.
+        js = F.regexp_replace(js, r"(?<!\\)((?:\\\\)*)\\" + short, r"$1\\u" + code)
     return F.encode(F.substring(js, F.lit(2), F.length(js) - 2), "UTF-8")
 
 

@@ -24,9 +24,10 @@ def score(facts_with_currency: DataFrame, z_threshold: float = 3.0, rare_share:
     prof = (f.groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("history"), F.avg("_size").alias("_mu"),
                  F.stddev_samp("_size").alias("_sd")))
-    mix = (f.groupBy("customer_id", "currency").agg(F.count(F.lit(1)).alias("_n")))
-    j = (f.join(bounded_broadcast(prof), "customer_id")
-         .join(bounded_broadcast(mix), ["customer_id", "currency"], "left"))
+    mix = (f.groupBy(F.col("customer_id").alias("_customer"), F.col("currency").alias("_currency"))
+           .agg(F.count(F.lit(1)).alias("_n")))
+    same = (F.col("customer_id") == F.col("_customer")) & F.col("currency").eqNullSafe(F.col("_currency"))
+    j = f.join(bounded_broadcast(prof), "customer_id").join(bounded_broadcast(mix), same, "left")
     z = F.when((F.col("history") >= min_history) & (F.col("_sd") > 0),
                (F.col("_size") - F.col("_mu")) / F.col("_sd"))
     share = F.col("_n") / F.col("history")
@@ -34,4 +35,4 @@ def score(facts_with_currency: DataFrame, z_threshold: float = 3.0, rare_share:
     sc = F.coalesce(F.abs(z), F.lit(0.0)) + F.when(rare, F.lit(z_threshold)).otherwise(F.lit(0.0))
     return j.select("transaction_id", "customer_id", "transaction_date", "currency", "eur_amount",
                     "history", z.alias("size_z"), share.alias("currency_share"), sc.alias("anomaly_score"),
-                    ((F.abs(z) > z_threshold) | rare).alias("is_anomaly"))
+                    (F.coalesce(F.abs(z) > z_threshold, F.lit(False)) | rare).alias("is_anomaly"))

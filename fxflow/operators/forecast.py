@@ -1,8 +1,8 @@
 """Rate forecasts from each currency's quote history.
 
-A per-currency least-squares line over the most recent quoted days
-(``regr_slope`` / ``regr_intercept``, ordinary aggregates with partial
-aggregation), extrapolated a number of calendar days past the last quote.
+A per-currency least-squares line over the whole history, in which a quote
+counts half as much for every ``half_life`` days it is older (ordinary sums with
+partial aggregation), extrapolated a number of calendar days past the last quote.
 The quote table is bounded by currencies x days, so this is cheap at any
 transaction volume.
 """
@@ -13,21 +13,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def linear_trend(quotes: DataFrame, horizon: int = 15, window_days: int = 60) -> DataFrame:
+def linear_trend(quotes: DataFrame, horizon: int = 15, half_life: int = 20) -> DataFrame:
     """Forecast each currency's quote for the ``horizon`` days after its last quote."""
-    x = F.unix_date("effective_date").cast("double")
-    last = Window.partitionBy("to_currency")
-    recent = (quotes.withColumn("_last", F.max("effective_date").over(last))
-              .where(F.col("effective_date") > F.date_sub("_last", window_days)))
-    fit = (recent.groupBy("to_currency")
-           .agg(F.max("effective_date").alias("last_quote_date"),
-                F.count(F.lit(1)).alias("fit_points"),
-                F.regr_slope(F.col("rate").cast("double"), x).alias("_slope"),
-                F.regr_intercept(F.col("rate").cast("double"), x).alias("_icpt"),
-                F.max_by(F.col("rate").cast("double"), "effective_date").alias("last_rate")))
+    last = F.max("effective_date").over(Window.partitionBy("to_currency"))
+    aged = quotes.withColumn("_x", -F.datediff(last, "effective_date").cast("double"))
+    aged = aged.withColumns({"_w": F.pow(F.lit(2.0), F.col("_x") / half_life), "_y": F.col("rate").cast("double")})
+    w, x, y = F.col("_w"), F.col("_x"), F.col("_y")
+    sums = (aged.groupBy("to_currency")
+            .agg(F.max("effective_date").alias("last_quote_date"), F.count(F.lit(1)).alias("fit_points"),
+                 F.max_by("_y", "effective_date").alias("last_rate"), F.count_distinct("effective_date").alias("_days"),
+                 F.sum(w).alias("_sw"), F.sum(w * x).alias("_sx"), F.sum(w * y).alias("_sy"),
+                 F.sum(w * x * x).alias("_sxx"), F.sum(w * x * y).alias("_sxy")))
+    slope = F.when(F.col("_days") > 1, F.expr("(_sw * _sxy - _sx * _sy) / (_sw * _sxx - _sx * _sx)"))
+    fit = (sums.withColumn("_slope", slope)
+           .withColumn("_icpt", F.expr("(_sy - _slope * _sx) / _sw")))  # the line's value on the last quote's day
     steps = fit.withColumn("horizon_days", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     day = F.date_add("last_quote_date", F.col("horizon_days"))
-    trend = F.col("_icpt") + F.col("_slope") * F.unix_date(day).cast("double")
+    trend = F.col("_icpt") + F.col("_slope") * F.col("horizon_days")
     # One quote cannot define a line: forecast it flat.
     value = F.when(F.col("_slope").isNull(), F.col("last_rate")).otherwise(trend)
     return steps.select(F.col("to_currency").alias("currency"), "last_quote_date", "last_rate",

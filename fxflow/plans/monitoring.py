@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,17 +61,31 @@ def ingest_batch_metrics(spark: SparkSession, data_dir: str, files_per_batch: in
     return spark.createDataFrame(rows, METRICS_SCHEMA)
 
 
+def _first_start(spark: SparkSession, run_dir: str) -> float:
+    """When the stream in ``run_dir`` was first started; stored there, so restarts go on from it."""
+    path, schema = f"{run_dir}/first_start", "started double"
+    try:
+        return spark.read.schema(schema).parquet(path).first()[0]
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    started = time.time()
+    spark.createDataFrame([(started,)], schema).write.parquet(path)
+    return started
+
+
 def start_at_latest(spark: SparkSession, source: TopicSource, customers: DataFrame, quotes: DataFrame,
                     run_dir: str, trigger: str | None = None) -> list[StreamingQuery]:
     """Start the EUR fact stream at the end of the topic, skipping its backlog.
 
     On Kafka this is ``startingOffsets=latest``.  On stored topic records the
-    backlog is every message published before the query starts.
+    backlog is every message published before the first start in ``run_dir``; what
+    is published while the stream is stopped is read after a restart.
     """
     if source.fmt == "kafka":
         src = TopicSource(source.location, "kafka", None, "latest", dict(source.options))
     else:
-        started = time.time()
+        started = _first_start(spark, run_dir)
 
         class _FromNow(TopicSource):
             def stream(self, spark_, topics):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxflow import schemas
+from fxflow.functions import messages
 from fxflow.operators import decode
 from fxflow.plans import batch, publish
 from fxflow.sources import read_table
@@ -27,6 +28,8 @@ CASES = [
     ('{bad', "not_json", None, None),
     ('"a" "b"', "not_json", None, None),
     ('"t1,,out,,,\\n"', None, "out", None),
+    ('",1,out,100,EUR,2022-01-03\\n"', None, "out", "2022-01-03"),
+    ('"t1,1,out,100,EUR,2022-01-03\\n"] junk', "not_json", None, None),
 ]
 
 
@@ -91,3 +94,9 @@ def test_rate_round_trip(spark, sf001):
 def test_rejects_cover_each_reason(spark, sf001):
     reasons = {r[0] for r in batch.message_rejects(spark, sf001).select("reason").distinct().collect()}
     assert {"not_json", "header"} <= reasons
+
+
+def test_control_characters_are_written_by_code(spark):
+    line = 'a\tb\bc\fd\\t"\n'  # made up: one of each character that has a short escape
+    row = spark.createDataFrame([(line,)], "line string").select(messages.wrap_message(F.col("line")).alias("v")).first()
+    assert bytes(row.v).decode() == '"a\\u0009b\\u0008c\\u000Cd\\\\t\\"\\n"'
