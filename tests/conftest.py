@@ -4,6 +4,10 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+# Python workers import the library too, wherever the tests are started from.
+_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [_ROOT, os.environ.get("PYTHONPATH")]))
+
 
 @pytest.fixture(scope="session")
 def data_root():
