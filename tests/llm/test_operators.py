@@ -134,6 +134,17 @@ def test_zip64_directory():
     assert wide[start:start + 5] == b"12345"
 
 
+def _fewest(lengths: list[int], capacity: int) -> int:
+    """A lower bound of the sequences needed: long pieces share none, and pieces under k fit in no gap under k."""
+    bounds = []
+    for k in range(capacity // 2 + 1):
+        alone = sum(x > capacity - k for x in lengths)
+        long = [x for x in lengths if capacity // 2 < x <= capacity - k]
+        rest = sum(x for x in lengths if k <= x <= capacity // 2) - (len(long) * capacity - sum(long))
+        bounds.append(alone + len(long) + max(0, -(-rest // capacity)))
+    return max(bounds)
+
+
 def test_packing(docs, texts, empty):
     rows = packing.pack_documents(docs, default_vocabulary(), capacity=256).collect()
     own, ids = encoder(default_vocabulary()), {}
@@ -147,9 +158,7 @@ def test_packing(docs, texts, empty):
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == ends.get(r.sequence_id, 0)
         ends[r.sequence_id] = r.offset + r.length
-    # No packing needs fewer than this: pieces longer than half a sequence never share one.
-    fewest = max(-(-sum(ends.values()) // 256), sum(r.length > 128 for r in rows))
-    assert max(ends.values()) <= 256 and len(ends) <= fewest + 1
+    assert max(ends.values()) <= 256 and len(ends) <= _fewest([r.length for r in rows], 256) + 1
     assert packing.pack_documents(empty, default_vocabulary()).count() == 0
 
 
