@@ -4,11 +4,14 @@ Every distinct text gets a place in several tries: its MinHash values, level by
 level.  Sorted, each trie lists texts with the longest shared prefixes side by
 side.  Prefixes are shortened to the depth at which a pair as similar as asked
 for meets in some trie with the target recall; texts that share such a prefix and
-stand close together are candidates, and their exact Jaccard similarity decides.
+stand close together are candidates.  In a crowd of similar texts not every pair can
+stand close, so candidates that are half alike only form loose groups; within each of these
+the exact Jaccard similarity of every pair decides, block by block.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -119,6 +122,64 @@ def _similar(threshold: float):
     return run
 
 
+def _links_between(similarity: float):
+    """A function for applyInPandas: two blocks of a group to each text's number of links and its ties.
+
+    Ties connect what links connect, but there are fewer of them than texts.
+    """
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("text")
+        left, right = rows[rows["block"] == rows["low"]], rows[rows["block"] == rows["high"]]
+        within = rows["low"].iat[0] == rows["high"].iat[0]
+        names = np.unique(rows["text"])
+        counts, ties, part = np.zeros(len(names), dtype=np.int64), [[] for _ in names], np.arange(len(names))
+        if len(left) and len(right):
+            sets = [np.frombuffer(s, dtype=np.uint32) for s in right["set"]]
+            sizes = np.array([len(s) for s in sets])
+            starts = np.cumsum(sizes) - sizes
+            known, codes = np.unique(np.concatenate(sets), return_inverse=True)
+            held = np.zeros(len(known), dtype=np.int32)
+            others, first = np.unique(right["text"], return_index=True)  # an id may have several texts
+            others = np.searchsorted(names, others)
+            for text, own in itertools.groupby(zip(left["text"], left["set"]), lambda row: row[0]):
+                me, linked = np.searchsorted(names, text), np.zeros(len(others), dtype=bool)
+                for one in (np.frombuffer(s, dtype=np.uint32) for _, s in own):
+                    at = np.searchsorted(known, one)
+                    at = at[known[np.minimum(at, len(known) - 1)] == one]
+                    held[at] = 1
+                    shared = np.add.reduceat(held[codes], starts)
+                    held[at] = 0
+                    linked |= np.logical_or.reduceat(shared >= similarity * (len(one) + sizes - shared), first)
+                found = others[linked & (others != me)]
+                counts[me] += len(found)
+                if not within:
+                    counts[found] += 1
+                parts = np.setdiff1d(part[found], part[me])
+                if len(parts):
+                    ties[me] = names[parts].tolist()
+                    part[np.isin(part, parts)] = part[me]
+        return pd.DataFrame({"text": names, "n_links": counts, "ties": ties})
+    return run
+
+
+def links_in_groups(members: DataFrame, similarity: float, block_bytes: int = 1 << 20) -> DataFrame:
+    """How many others of its group each text is linked to, and ties that connect what links do.
+
+    ``members`` has a ``text``, its ``group`` and its ``set`` of shingles.  A group is dealt into blocks
+    of about ``block_bytes``, and every two blocks meet in one task's memory.  Only counts and
+    ties leave it, never all pairs; a text has one row for each meeting.
+    """
+    blocks = stored(members.groupBy("group").agg(
+        F.ceil(F.sum(F.length("set")) / block_bytes).cast("int").alias("blocks")), "group-blocks")
+    dealt = members.join(broadcast_if_small(blocks), "group").select(
+        "group", "text", "set", F.pmod(F.xxhash64("text"), "blocks").cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    met = dealt.select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                       "block", "text", "set")
+    return met.groupBy("group", "low", "high").applyInPandas(
+        _links_between(similarity), "text long, n_links long, ties array<long>")
+
+
 def connected_classes(links: DataFrame) -> DataFrame:
     """The smallest id that links lead to, for every id that has one (columns ``id`` and ``class``).
 
@@ -143,16 +204,14 @@ def connected_classes(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, trees: int = 24, recall: float = 0.999,
-                    reach: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    reach: int = 4, loose: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with the class of near-duplicates it belongs to.
 
     ``class_id`` is the smallest id of all documents that links connect with it;
     ``text_id`` the smallest id with the same shingles; ``n_links`` how many
     different texts its own is linked to, by a verified Jaccard similarity of
-    ``n``-word shingles of at least ``similarity``.  Up to about ``reach * trees / 4``
-    different texts that are all alike, every pair is compared; of larger
-    groups each text is compared with up to ``2 * reach * trees`` others, which
-    keeps the group connected without comparing all its pairs.
+    ``n``-word shingles of at least ``similarity``.  Texts at most ``reach`` places apart in a
+    trie are candidates.  Those that are ``loose`` alike form groups, in which every pair is compared.
 
     Ids are integers.  Null and empty texts count as copies of each other, a text
     of fewer than ``n`` words is one shingle.  Rows without an id are left out; rows that
@@ -182,12 +241,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, trees:
             yield pd.DataFrame({"doc": batch["doc"], "set": [shingles(t, hashes, n).tobytes() for t in batch["text"]]})
 
     found = stored(texts.join(wanted, "doc").mapInPandas(sets, "doc long, set binary"), "candidate-sets")
-    links = stored(
-        pairs.join(found.toDF("a", "set_a"), "a").join(found.toDF("b", "set_b"), "b")
-        .mapInPandas(_similar(similarity), "a long, b long").distinct(), "near-links")
-
-    counts = links.select(F.explode(F.array("a", "b")).alias("text")).groupBy("text").agg(F.count(F.lit(1)).alias("n_links"))
-    classes = connected_classes(links).toDF("text", "class")
+    half_alike = (pairs.join(found.toDF("a", "set_a"), "a").join(found.toDF("b", "set_b"), "b")
+                  .mapInPandas(_similar(min(loose, similarity)), "a long, b long"))
+    groups = connected_classes(half_alike).toDF("text", "group")
+    groups = groups.union(groups.select("group", "group").distinct())
+    members = groups.join(found.toDF("text", "set").where(F.length("set") > 0).distinct(), "text")
+    links = stored(links_in_groups(members, similarity), "near-links")
+    counts = links.groupBy("text").agg(F.sum("n_links").alias("n_links"))
+    classes = connected_classes(links.select(F.col("text").alias("a"), F.explode("ties").alias("b"))).toDF("text", "class")
     by_text = broadcast_if_small(stored(
         distinct.select("key", "text").join(counts, "text", "left").join(classes, "text", "left")
         .select("key", "text", F.coalesce("class", "text").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links")),

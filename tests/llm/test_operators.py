@@ -256,6 +256,31 @@ def test_near_duplicates(docs, texts, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_every_link_of_a_large_class(spark):
+    """Made-up near copies, more than can stand close together: links are counted over all pairs."""
+    rng = random.Random(8)
+    base, rows = _prose(rng, 150).split(), []
+    for i in range(150):
+        words = list(base)
+        for at in rng.sample(range(150), rng.randint(1, 4)):
+            words[at] = f"w{i}"
+        rows.append((i, " ".join(words)))
+    rows.append((3, rows[3][1]))  # a repeated row
+    got = {r.doc_id: r.n_links for r in near_duplicates.near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    hashes = near_duplicates._WordHashes()
+    sets = {i: near_duplicates.shingles(t, hashes, 5) for i, t in rows}
+    alike = Counter()
+    for a, b in itertools.combinations(sets, 2):
+        both = len(np.intersect1d(sets[a], sets[b]))
+        alike.update([a, b] if both >= 0.8 * (len(sets[a]) + len(sets[b]) - both) else [])
+    assert got == {i: alike[i] for i in sets}
+
+    members = spark.createDataFrame([(i, 0, s.tobytes()) for i, s in sets.items()], "text long, group long, set binary")
+    blocks = near_duplicates.links_in_groups(members, 0.8, block_bytes=9000).groupBy("text").agg(F.sum("n_links"))
+    assert dict(map(tuple, blocks.collect())) == {i: alike[i] for i in sets}
+
+
 def test_classes_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     got = {r.id: r["class"] for r in near_duplicates.connected_classes(links).collect()}
