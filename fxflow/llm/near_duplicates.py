@@ -204,7 +204,7 @@ def connected_classes(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, trees: int = 24, recall: float = 0.999,
-                    reach: int = 4, loose: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    reach: int = 1, loose: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with the class of near-duplicates it belongs to.
 
     ``class_id`` is the smallest id of all documents that links connect with it;
