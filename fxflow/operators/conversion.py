@@ -8,8 +8,7 @@ is carried forward from earlier days.
 Plan shape: the two quote joins are broadcast hash joins against a
 size-checked dimension, so the transaction side is never shuffled for them;
 the only exchange is the customer join (broadcast too when the customer table
-is small).  Rows with a null customer are split off before that join so they
-cannot pile up in a single shuffle partition.
+is small), in which frequent and null customers are spread over several tasks.
 """
 
 from __future__ import annotations
@@ -54,12 +53,13 @@ def _quote_joins(tx: DataFrame, quotes: DataFrame, target: str, base: str, how:
 
 def convert(transactions: DataFrame, customers: DataFrame | None, quotes: DataFrame,
             target: str = "EUR", base: str = BASE, amount_name: str = "eur_amount",
-            extra: list[str] | None = None, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+            extra: list[str] | None = None, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+            details: tuple[str, ...] = ()) -> DataFrame:
     """Facts: transactions of known customers on days with a ``target`` quote.
 
     ``customers`` is the cleaned customer table (one row per id) and
     ``quotes`` the cleaned daily quotes.  ``extra`` lists input columns to
-    carry through (e.g. ``transaction_type``).  Repeated input rows give
+    carry through (e.g. ``transaction_type``), ``details`` customer columns.  Repeated input rows give
     repeated facts.  With ``customers=None`` the transactions already carry
     their ``country`` and no customer join is made.
     """
@@ -73,9 +73,9 @@ def convert(transactions: DataFrame, customers: DataFrame | None, quotes: DataFr
     out = out.withColumn(amount_name, _target_amount(target, base, F.col("_src"), F.col("_tgt")))
     if customers is not None:
         out = skew_aware_join(out.where(F.col("customer_id").isNotNull()),
-                              customers.select("customer_id", "country"), "customer_id", "inner",
+                              customers.select("customer_id", "country", *details), "customer_id", "inner",
                               max_broadcast_rows)
-    cols = ["transaction_id", "customer_id", "transaction_date", "country", amount_name]
+    cols = ["transaction_id", "customer_id", "transaction_date", "country", amount_name, *details]
     return out.select(*cols, *[c for c in extra if c not in cols])
 
 
@@ -90,15 +90,9 @@ def annotate_conversion(transactions: DataFrame, customers: DataFrame, quotes: D
     the first two reasons are dropped by ``convert``; the others are kept
     with a null amount.
     """
-    tx = transactions
     cust = customers.select("customer_id", F.col("country").alias("_country"),
                             F.lit(True).alias("_known"))
-    with_key = skew_aware_join(tx.where(F.col("customer_id").isNotNull()), cust, "customer_id", "left",
-                               max_broadcast_rows)
-    no_key = (tx.where(F.col("customer_id").isNull())
-              .withColumn("_country", F.lit(None).cast("string"))
-              .withColumn("_known", F.lit(None).cast("boolean")))
-    out = with_key.unionByName(no_key)
+    out = skew_aware_join(transactions, cust, "customer_id", "left", max_broadcast_rows)
     out = _quote_joins(out, quotes, target, base, "left")
     amount = _target_amount(target, base, F.col("_src"), F.col("_tgt"))
     via_base = (F.col("currency") != target) & (F.col("currency") != base)

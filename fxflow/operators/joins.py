@@ -27,34 +27,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return df
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
-    """Keys holding at least ``min_share`` of the rows of ``df`` (null excluded).
-
-    Exact counts from one map-side-combined aggregation; at most
-    ``1 / min_share`` keys qualify, so the result is bounded by construction.
-    """
-    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = per_key.agg(F.sum("_n")).first()[0] or 0
-    return per_key.where(F.col("_n") >= F.lit(total * min_share)).select(key)
-
-
 def skew_aware_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                    max_rows: int = MAX_BROADCAST_ROWS, hot_share: float = 0.01) -> DataFrame:
-    """Join a large table to a dimension with one row per ``key``.
+                    max_rows: int = MAX_BROADCAST_ROWS, spread: int = 16) -> DataFrame:
+    """Join a large table or stream to a static dimension with one row per ``key``.
 
     - Dimension proven small (counted): broadcast hash join, no shuffle of ``big``.
-    - Otherwise: keys holding at least ``hot_share`` of ``big`` are split off
-      and joined against their (bounded) dimension rows by broadcast; the rest
-      goes through a shuffle join, where no remaining key can exceed
-      ``hot_share`` of the rows.
+    - Otherwise a shuffle join in which every key is spread over ``spread`` parts: rows of
+      ``big`` by their own hash, the dimension, which is far smaller, by copies.  No key, and
+      not the null key either, gathers in one task, and ``big`` is read once.
     """
-    if big.isStreaming:
-        return big.join(dim, key, how)
     dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
     if dim.count() <= max_rows:
         return big.join(F.broadcast(dim), key, how)
-    hot = F.broadcast(hot_keys(big, key, hot_share).persist())
-    big_hot = big.join(hot, key, "left_semi")
-    big_cold = big.join(hot, key, "left_anti")
-    dim_hot = F.broadcast(dim.join(hot, key, "left_semi"))
-    return big_hot.join(dim_hot, key, how).unionByName(big_cold.join(dim, key, how))
+    parts = big.withColumn("_part", F.pmod(F.xxhash64(*big.columns), F.lit(spread)).cast("int"))
+    copies = dim.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    return parts.join(copies, [key, "_part"], how).drop("_part")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxflow.functions.values import country_key, normalized_label
+from fxflow.operators.joins import skew_aware_join
 
 
 def country_label_audit(clean_customers: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def country_currency_breaks(transactions: DataFrame, clean_customers: DataFrame,
     cust = (clean_customers.select("customer_id", "country",
                                    normalized_label(F.col("country")).alias("_norm"))
             .join(mapping, "_norm").drop("_norm"))
-    out = transactions.where(F.col("transaction_type") == "out").join(cust, "customer_id")
+    out = skew_aware_join(transactions.where(F.col("transaction_type") == "out"), cust, "customer_id")
     return (out.where(~F.col("currency").eqNullSafe(F.col("expected_currency")))
             .select("transaction_id", "customer_id", "country", "expected_currency", "currency",
                     "transaction_date"))

@@ -168,11 +168,9 @@ def top_customers(facts: DataFrame, k: int = 10) -> DataFrame:
                     "number_of_transactions"))
 
 
-def first_months(facts: DataFrame) -> DataFrame:
-    """Each customer's first active month as ``_first`` (months since year 0)."""
-    return (facts.where(F.col("transaction_date").isNotNull() & F.col("customer_id").isNotNull())
-            .groupBy("customer_id")
-            .agg(F.min(F.year("transaction_date") * 12 + F.month("transaction_date") - 1).alias("_first")))
+def _first_month(month: Column) -> Column:
+    """The first of a customer's active months (counted since year 0), over rows reduced to months."""
+    return F.min(month).over(Window.partitionBy("customer_id"))
 
 
 def new_vs_returning(facts: DataFrame) -> DataFrame:
@@ -180,8 +178,9 @@ def new_vs_returning(facts: DataFrame) -> DataFrame:
                                        & F.col("customer_id").isNotNull()))
               .groupBy("year", "month", "_key", "customer_id", F.col("country").alias("_label")).count()
               .drop("count"))
-    joined = active.join(first_months(facts), "customer_id")
-    is_new = (F.col("year") * 12 + F.col("month") - 1) == F.col("_first")
+    month = F.col("year") * 12 + F.col("month") - 1
+    joined = active.withColumn("_first", _first_month(month))
+    is_new = month == F.col("_first")
     return (joined.groupBy("year", "month", "_key")
             .agg(F.min("_label").alias("country"), F.count_distinct("customer_id").alias("active_customers"),
                  F.count_distinct(F.when(is_new, F.col("customer_id"))).alias("new_customers"))
@@ -194,7 +193,7 @@ def cohorts(facts: DataFrame) -> DataFrame:
               .select("customer_id",
                       (F.year("transaction_date") * 12 + F.month("transaction_date") - 1).alias("_m"))
               .distinct())
-    joined = active.join(first_months(facts), "customer_id")
+    joined = active.withColumn("_first", _first_month(F.col("_m")))
     counts = (joined.groupBy("_first", (F.col("_m") - F.col("_first")).alias("months_since"))
               .agg(F.count(F.lit(1)).alias("active_customers")))
     w = Window.partitionBy("_first")

@@ -15,6 +15,7 @@ from fxflow import schemas
 from fxflow.operators import (conversion, customers as cust_ops, decode, dimensions, distribution,
                               quality, rates as rate_ops, summary, topics)
 from fxflow.plans import inputs
+from fxflow.sinks.views import named_view
 
 
 # ---------------------------------------------------------------- dimensions
@@ -103,8 +104,9 @@ def transactions_in_eur_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- fact reports
 
 def monthly_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagship report: count, distinct customers and EUR total per country and month."""
-    return summary.report_order(summary.monthly_summary(backfill_facts(spark, data_dir)))
+    """Count, distinct customers and EUR total per country and month; also the view ``monthly_country_summary``."""
+    return named_view(summary.report_order(summary.monthly_summary(backfill_facts(spark, data_dir))),
+                      "monthly_country_summary")
 
 
 def monthly_summary_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,12 +162,10 @@ def monthly_median_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    cust = inputs.customers(spark, data_dir)
-    facts = conversion.convert(inputs.transactions(spark, data_dir), cust, inputs.quotes(spark, data_dir))
-    details = cust.select("customer_id", "customer_age", "customer_gender")
-    j = facts.join(details, "customer_id")
+    facts = conversion.convert(inputs.transactions(spark, data_dir), inputs.customers(spark, data_dir),
+                               inputs.quotes(spark, data_dir), details=("customer_age", "customer_gender"))
     band = F.when(F.col("customer_age").between(0, 120), (F.floor(F.col("customer_age") / 10) * 10).cast("int"))
-    return (j.groupBy(band.alias("age_band"), "customer_gender")
+    return (facts.groupBy(band.alias("age_band"), "customer_gender")
             .agg(*summary.measures()))
 
 
@@ -218,8 +218,8 @@ def heavy_hitter_customers(spark: SparkSession, data_dir: str, min_share: float
 # ---------------------------------------------------------------- rates
 
 def rate_evolution(spark: SparkSession, data_dir: str, days: int = 15) -> DataFrame:
-    """Relative change of each currency's quote between a day and ``days`` later."""
-    return rate_ops.evolution(rate_load(spark, data_dir), days)
+    """Relative change of each currency's quote between a day and ``days`` later; also the view ``rate_evolution``."""
+    return named_view(rate_ops.evolution(rate_load(spark, data_dir), days), "rate_evolution")
 
 
 def rate_evolution_page(spark: SparkSession, data_dir: str, offset: int = 0, n: int = 100) -> DataFrame:

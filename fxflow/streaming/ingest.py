@@ -31,14 +31,13 @@ def transaction_outcomes(messages: DataFrame, customers: DataFrame, quotes: Data
     """
     topic = schemas.TRANSACTIONS_TOPIC
     parsed = decode.parse_messages(messages.where(F.col("topic") == topic), topic)
-    ok = decode.accepted(parsed)
-    bad = parsed.where(F.col("reason").isNotNull())
-    converted = conversion.annotate_conversion(ok, customers, quotes)
-    cols = ["topic_partition", "message_offset", "published_at", "raw",
-            *schemas.TOPIC_FIELDS[topic], "country", "eur_amount", "reason"]
-    bad = (bad.withColumn("country", F.lit(None).cast("string"))
-           .withColumn("eur_amount", F.lit(None).cast("double")))
-    return converted.select(*cols).unionByName(bad.select(*cols))
+    converted = conversion.annotate_conversion(
+        parsed.withColumnRenamed("reason", "reject_reason"), customers, quotes)
+    decoded = F.col("reject_reason").isNull()
+    return converted.select(
+        "topic_partition", "message_offset", "published_at", "raw", *schemas.TOPIC_FIELDS[topic],
+        F.when(decoded, F.col("country")).alias("country"), F.when(decoded, F.col("eur_amount")).alias("eur_amount"),
+        F.coalesce("reject_reason", "reason").alias("reason"))
 
 
 def facts_of(outcomes: DataFrame) -> DataFrame:

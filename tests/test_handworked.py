@@ -118,8 +118,8 @@ def test_heavy_hitters_exact(spark):
     assert got["hot"] == 40 and "c1" not in got and None not in got
 
 
-def test_conversion_with_hot_customer_split(spark):
-    """Forcing the shuffle path: the hot customer is split off and broadcast."""
+def test_conversion_with_customers_spread(spark):
+    """The shuffle path, forced, gives the rows of the broadcast path."""
     cust = dimensions.clean_customers(_customers(spark))
     q = dimensions.clean_rates(_rates(spark))
     tx = _transactions(spark)
