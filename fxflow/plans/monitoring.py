@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from fxflow import schemas
 from fxflow.operators import conversion
@@ -17,32 +18,50 @@ from fxflow.streaming import ingest
 from fxflow.streaming.source import TopicSource
 from fxflow.workspace import new_run_dir
 
-METRICS_SCHEMA = ("stream string, query string, batch_id bigint, input_rows bigint, output_rows bigint, "
+FIGURES_SCHEMA = ("run_id string, batch_id bigint, input_rows bigint, output_rows bigint, "
                   "duration_ms bigint, add_batch_ms bigint, input_rows_per_second double, "
                   "processed_rows_per_second double, batch_timestamp string")
+FIGURES_COLUMNS = [field.split()[0] for field in FIGURES_SCHEMA.split(", ")]
 
 
-def batch_metrics(stream: str, queries: dict[str, StreamingQuery]) -> list[tuple]:
-    """One tuple per micro-batch of each query, from Spark's progress reports.
+class BatchFigures(StreamingQueryListener):
+    """Appends one row to the table at ``path`` for every micro-batch, as it ends.
 
-    ``output_rows`` is the observed count of rows written by the query (the
-    accepted rows of the table query, the rejected rows of the quarantine
-    query).
+    Each run is told apart by its id.  ``input_rows`` counts the messages of the stream's own topic,
+    ``output_rows`` what the query wrote: accepted rows or rejected ones.
     """
-    rows = []
-    for name, q in queries.items():
-        for p in q.recentProgress:
-            observed = p.get("observedMetrics") or {}
-            out = None
-            for m in observed.values():
-                for k in ("accepted", "rejected"):
-                    if k in m.asDict():
-                        out = m[k]
-            d = p.get("durationMs") or {}
-            rows.append((stream, name, p.get("batchId"), p.get("numInputRows"), out, d.get("triggerExecution"),
-                         d.get("addBatch"), p.get("inputRowsPerSecond"), p.get("processedRowsPerSecond"),
-                         p.get("timestamp")))
-    return rows
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        self._ended: set[str] = set()
+        self._change = threading.Condition()
+        spark.createDataFrame([], FIGURES_SCHEMA).write.parquet(path)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        seen = {k: v for row in p.observedMetrics.values() for k, v in row.asDict().items()}
+        figures = (str(p.runId), p.batchId, seen.get("messages"), seen.get("accepted", seen.get("rejected")),
+                   p.durationMs.get("triggerExecution"), p.durationMs.get("addBatch"), p.inputRowsPerSecond,
+                   p.processedRowsPerSecond, p.timestamp)
+        self._spark.createDataFrame([figures], FIGURES_SCHEMA).coalesce(1).write.mode("append").parquet(self._path)
+
+    def onQueryTerminated(self, event) -> None:
+        with self._change:
+            self._ended.add(str(event.runId))
+            self._change.notify_all()
+
+    def await_end(self, queries: list[StreamingQuery], timeout: float = 600) -> None:
+        """Wait until the figures of these ended queries are written."""
+        runs = {str(q.runId) for q in queries}
+        with self._change:
+            if not self._change.wait_for(lambda: runs <= self._ended, timeout):
+                raise TimeoutError("the figures of some batches were not reported")
 
 
 def ingest_batch_metrics(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -50,15 +69,24 @@ def ingest_batch_metrics(spark: SparkSession, data_dir: str, files_per_batch: in
     opts = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
     source = topic_source(data_dir, **opts)
     run = new_run_dir(spark, "ingest_batch_metrics")
-    tx = ingest.start_transactions_in_eur(spark, source, inputs.customers(spark, data_dir),
-                                          inputs.quotes(spark, data_dir), f"{run}/facts",
-                                          f"{run}/tx_quarantine", f"{run}/tx_checkpoints")
-    rates = ingest.start_rate_ingest(spark, source, f"{run}/rates", f"{run}/rate_quarantine",
-                                     f"{run}/rate_checkpoints")
-    ingest.await_all(tx + rates)
-    rows = (batch_metrics("transactions_in_eur", {"facts": tx[0], "quarantine": tx[1]})
-            + batch_metrics("rate_ingest", {"rates": rates[0], "quarantine": rates[1]}))
-    return spark.createDataFrame(rows, METRICS_SCHEMA)
+    figures = BatchFigures(spark, f"{run}/figures")
+    spark.streams.addListener(figures)
+    try:
+        tx = ingest.start_transactions_in_eur(spark, source, inputs.customers(spark, data_dir),
+                                              inputs.quotes(spark, data_dir), f"{run}/facts",
+                                              f"{run}/tx_quarantine", f"{run}/tx_checkpoints")
+        rates = ingest.start_rate_ingest(spark, source, f"{run}/rates", f"{run}/rate_quarantine",
+                                         f"{run}/rate_checkpoints")
+        ingest.await_all(tx + rates)
+        figures.await_end(tx + rates)
+    finally:
+        spark.streams.removeListener(figures)
+    names = [("transactions_in_eur", "facts"), ("transactions_in_eur", "quarantine"),
+             ("rate_ingest", "rates"), ("rate_ingest", "quarantine")]
+    runs = spark.createDataFrame([(str(q.runId), *n) for q, n in zip(tx + rates, names)],
+                                 "run_id string, stream string, query string")
+    return (spark.read.schema(FIGURES_SCHEMA).parquet(f"{run}/figures").join(F.broadcast(runs), "run_id")
+            .select("stream", "query", *[c for c in FIGURES_COLUMNS if c != "run_id"]))
 
 
 def _first_start(spark: SparkSession, run_dir: str) -> float:

@@ -23,6 +23,11 @@ DROPPED = ("unknown_customer", "no_eur_quote")
 NULL_AMOUNT = ("null_amount", "no_source_quote", "zero_source_quote")
 
 
+def _counted(source: TopicSource, spark: SparkSession, topic: str) -> DataFrame:
+    """The topic's messages, counted in each micro-batch as the metric ``messages``."""
+    return source.stream(spark, [topic]).observe("input", F.count(F.lit(1)).alias("messages"))
+
+
 def transaction_outcomes(messages: DataFrame, customers: DataFrame, quotes: DataFrame) -> DataFrame:
     """Every transaction message with its typed fields, conversion and reason.
 
@@ -61,7 +66,7 @@ def start_transactions_in_eur(spark: SparkSession, source: TopicSource, customer
     must be cleaned, persisted frames (see ``plans.inputs``).
     """
     def outcomes():
-        return transaction_outcomes(source.stream(spark, [schemas.TRANSACTIONS_TOPIC]), customers, quotes)
+        return transaction_outcomes(_counted(source, spark, schemas.TRANSACTIONS_TOPIC), customers, quotes)
 
     facts = facts_of(outcomes()).observe(
         "facts", F.count(F.lit(1)).alias("accepted"))
@@ -89,7 +94,7 @@ def start_rate_ingest(spark: SparkSession, source: TopicSource, rates_path: str,
                       checkpoint: str, trigger: str | None = None, base: str = "GBP") -> list[StreamingQuery]:
     """Start the rate stream (to_currency, effective_date, rate) and its quarantine stream."""
     def parsed():
-        return rate_outcomes(source.stream(spark, [schemas.RATES_TOPIC]), base)
+        return rate_outcomes(_counted(source, spark, schemas.RATES_TOPIC), base)
 
     rates = (accepted_rates(parsed(), base).select("to_currency", "effective_date", "rate")
              .observe("rates", F.count(F.lit(1)).alias("accepted")))
