@@ -3,6 +3,9 @@
 Toxic documents go; of near-duplicates one stays; long repeated strings are cut out;
 documents that hold benchmark items go; what is left is packed.  Each stage reads what the one
 before it has written, so a run can be taken up again after any of them.
+
+Ids may be missing or repeated, so the first stage gives every row a key, and later ones decide
+about rows by it.
 """
 
 from __future__ import annotations
@@ -19,20 +22,27 @@ from fxflow.llm.tokens import default_vocabulary
 from fxflow.llm.toxicity import learn_toxicity, toxicity_score
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows named in ``ids``; rows without an id stay."""
-    return docs.join(broadcast_if_small(stored(ids.select("doc_id").distinct(), "removed-documents")), "doc_id", "left_anti")
+_KEY = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored key for every row, if they have none yet."""
+    return docs if _KEY in docs.columns else stored(docs.withColumn(_KEY, F.monotonically_increasing_id()), "keyed-documents")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity model does not reject; rejected is a score of one half or more."""
+    """Documents that the toxicity model does not reject, with row keys; rejected is a score of one half or more."""
     score = toxicity_score(learn_toxicity(docs, table(spark, folder, "labels")))
-    return docs.where(score < 0.5).select(docs.columns)
+    return docs.where(score < 0.5).select(docs.columns).withColumn(_KEY, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate class: the one with the smallest id."""
-    return _without(docs, near_duplicates(docs).where("doc_id != class_id")).select(docs.columns)
+    """One row of each near-duplicate class: one with the smallest id, or without any if all ids are missing."""
+    keyed = _keyed(docs)
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", _KEY)
+    first = (near_duplicates(keyed, id_col=_KEY).join(keyed.select(_KEY, "doc_id"), _KEY)
+             .groupBy("class_id").agg(F.min(rank)[_KEY].alias(_KEY)))
+    return keyed.join(broadcast_if_small(stored(first.select(_KEY), "kept-documents")), _KEY, "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +52,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return _without(docs, contained_items(docs, table(spark, folder, "benchmark"))).select(docs.columns)
+    keyed = _keyed(docs)
+    leaks = contained_items(keyed, table(spark, folder, "benchmark"), id_col=_KEY).select(_KEY).distinct()
+    return keyed.join(broadcast_if_small(stored(leaks, "removed-documents")), _KEY, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -293,3 +293,19 @@ def test_pipeline_stages_keep_columns(spark, docs, texts):
     cut = corpus_pipeline.cut_repeats(spark, docs, "")
     assert cut.columns == docs.columns and cut.count() == len(texts)
     assert cut.where("doc_id = 29").first().text == ""
+
+
+def test_pipeline_keeps_one_of_repeated_rows(spark, tmp_path):
+    """Made-up rows whose ids are repeated or missing."""
+    rng = random.Random(5)
+    a, b, c, d, item = (_prose(rng, 80) for _ in range(5))
+    leak = f"{_prose(rng, 30)} {item}"
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (4, leak), (4, "clean"), (None, f"{item} {leak[:50]}")]
+    docs = spark.createDataFrame([(i, t, None, "s", None, "x", None) for i, t in rows], DOCS)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter(set(rows) - {(3, c)})
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, left, str(tmp_path))
+    want = Counter([(1, a), (None, b), (2, c), (3, d), (4, "clean")])
+    assert Counter((r.doc_id, r.text) for r in clean.collect()) == want
+    assert Counter((r.doc_id, r.text) for r in corpus_pipeline.cut_repeats(spark, clean, "").collect()) == want
