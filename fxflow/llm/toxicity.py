@@ -1,7 +1,8 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-A text is the set of its words' beginnings, hashed.  Linear weights
-alone would judge each term for itself; the factors add a weight for every pair
+A text is the set of its words' beginnings, hashed.  In long words, which may be several
+joined ones, every later place counts too; scripts without blanks also count by
+pairs of characters.  Linear weights alone would judge each term for itself; the factors add a weight for every pair
 of terms that a text holds together, learnt without a parameter per pair.
 """
 
@@ -20,37 +21,41 @@ from pyspark.sql import functions as F
 from fxflow.llm.common import table, text_or_empty
 
 _WORD = re.compile(r"\w+")
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{2,}")
 _BUCKETS = 1 << 20
 _SHORT, _LONG = 5, 8  # characters of a word that make its two terms
 
 
-def _buckets_of(piece: str) -> tuple[int, ...]:
-    """The hashed terms of the words in a piece between blanks."""
-    terms = {t for word in _WORD.findall(piece) for t in (word[:_SHORT], word[:_LONG])}
-    return tuple(zlib.crc32(t.encode("utf-8", "replace")) % _BUCKETS for t in terms)
+def _buckets_of(word: str) -> tuple[int, ...]:
+    """The hashed terms of a word."""
+    terms = {word[:_SHORT], word[:_LONG]}
+    if len(word) > _LONG:
+        terms.update(word[i:i + _SHORT] for i in range(1, len(word) - _SHORT + 1))
+    if not word.isascii():
+        terms.update(run[i:i + 2] for run in _UNSPACED.findall(word) for i in range(len(run) - 1))
+    return tuple({zlib.crc32(t.encode("utf-8", "replace")) % _BUCKETS for t in terms})
 
 
 class _Terms(dict):
-    """Piece of text to its terms' places among the chosen ones; pieces are remembered up to a bound."""
+    """Word to its terms' places among the chosen ones; words that are not too long are remembered up to a bound."""
 
-    max_pieces = 250_000
+    max_words = 250_000
 
     def __init__(self, place_of: dict[int, int] | None = None):
         super().__init__()
         self._place_of = place_of
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        found = _buckets_of(piece)
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        found = _buckets_of(word)
         if self._place_of is not None:
             found = tuple(self._place_of[b] for b in found if b in self._place_of)
-        if len(self) < self.max_pieces:
-            self[piece] = found
+        if len(self) < self.max_words and len(word) < 50:
+            self[word] = found
         return found
 
     def of(self, text: str) -> list[int]:
         """The distinct terms of a text, in order."""
-        pieces = {piece[:_LONG] for piece in text.lower().split()}
-        found = [terms for terms in map(self.__getitem__, pieces) if terms]
+        found = [terms for terms in map(self.__getitem__, set(_WORD.findall(text.lower()))) if terms]
         return sorted({t for terms in found for t in terms})
 
 

@@ -188,6 +188,21 @@ def test_toxicity_learns_pairs(spark):
     assert learn_toxicity(data.limit(0), data.limit(0)).score([[]])[0] <= 0.5
 
 
+@pytest.mark.parametrize("blank, letters, mark", [("/", "abcdeo", "insult"), ("", "abcdeo", "insult"), ("", "天地人山水火木金", "坏蛋")])
+def test_toxicity_reads_whole_texts(spark, blank, letters, mark):
+    """Made-up texts without blanks, toxic if they hold a marked word behind their first characters."""
+    rng, rows = random.Random(0), []
+    for i in range(600):
+        words = ["".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(12)]
+        if i % 2:
+            words[rng.randint(6, 11)] = mark
+        rows.append((i, blank.join(words), i % 2))
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = learn_toxicity(data.drop("toxic"), data.drop("text"))
+    held = data.where(is_held_out("doc_id")).select("toxic", toxicity_score(model).alias("score")).collect()
+    assert np.mean([(r.score >= 0.5) == r.toxic for r in held]) > 0.97
+
+
 def test_contained_items(spark, docs, texts, empty):
     item = " ".join(texts[0].split()[:20]) if len(texts[0].split()) > 30 else " ".join(texts[28].split()[:20])
     part = item.split()
