@@ -188,6 +188,24 @@ def test_toxicity_learns_pairs(spark):
     assert learn_toxicity(data.limit(0), data.limit(0)).score([[]])[0] <= 0.5
 
 
+def test_licence_files(spark):
+    header = """%s is free software: you can redistribute it and/or modify it under the terms of the GNU %sGeneral Public
+        License as published by the Free Software Foundation, either version %s of the License, or (at your option) any later version."""
+    title = """GNU %sGENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright © 2007 Free Software Foundation, Inc.
+        <https://fsf.org/> Everyone is permitted to copy and distribute verbatim copies of this license document, but changing
+        it is not allowed."""
+    want = {
+        header % ("This program", "", 3): "gpl-3", header % ("Frob", "", 2): "gpl-2", header % ("This", "Lesser ", 3): "lgpl-3",
+        header % ("It", "Affero ", 3): "agpl-3", header % ("This library", "Lesser ", "2.1"): "lgpl-2.1",
+        title % "": "gpl-3", title % "LESSER ": "lgpl-3",
+        "This work is licensed under the GNU General Public License, version 3": "gpl-3"}
+    rows = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    got = {r.doc_id: r for r in licences.scan_licences(rows).collect()}
+    assert [got[i].labels for i in range(len(want))] == list(want.values())
+    whole = next(p for p in got[0].passages if p.share == 1)
+    assert whole.label == "gpl-3" and [tuple(s) for s in whole.spans] == [(0, 0, len(licences.words(header % ("This program", "", 3))))]
+
+
 @pytest.mark.parametrize("blank, letters, mark", [("/", "abcdeo", "insult"), ("", "abcdeo", "insult"), ("", "天地人山水火木金", "坏蛋")])
 def test_toxicity_reads_whole_texts(spark, blank, letters, mark):
     """Made-up texts without blanks, toxic if they hold a marked word behind their first characters."""
