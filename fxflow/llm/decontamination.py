@@ -10,8 +10,6 @@ Those pairs are then verified by exact shingle containment.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +35,11 @@ def _shingle_set(words: Column, n: int) -> Column:
     return F.array_distinct(F.transform(_starts(words, n), lambda at: _shingle(words, at, n)))
 
 
+def _partitions(shingle: Column, bounds: dict[int, int]) -> Column:
+    """The partitions in whose sketches a shingle may be: those whose largest one it does not exceed."""
+    return F.array_compact(F.array(*[F.when(shingle <= bound, F.lit(k)) for k, bound in bounds.items()]).cast("array<int>"))
+
+
 def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, n: int = 5, id_col: str = "doc_id",
                     item_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """Pairs of a document and an item of which it holds at least ``threshold`` of the ``n``-word shingles.
@@ -54,14 +57,15 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, n
     sketches = broadcast_if_small(stored(
         wanted.select("item", "partition", F.explode(F.slice(F.sort_array("item_set"), 1, _SKETCH)).alias("shingle")),
         "item-sketches"))
-    bounds = [r[0] for r in sketches.groupBy("partition").agg(F.max("shingle")).select("max(shingle)").collect()]
-    small = reduce(lambda a, b: a | b, [F.col("shingle") <= b for b in bounds], F.lit(False))
+    bounds = dict(map(tuple, sketches.groupBy("partition").agg(F.max("shingle")).collect()))
+    small = F.col("shingle") <= max(bounds.values()) if bounds else F.lit(False)
 
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), _words(text_col).alias("words"))
     shingles = (texts.select("doc", "words", F.explode(_starts(F.col("words"), n)).alias("at"))
-                .select("doc", _shingle(F.col("words"), F.col("at"), n).alias("shingle")).where(small))
+                .select("doc", _shingle(F.col("words"), F.col("at"), n).alias("shingle")).where(small)
+                .select("doc", "shingle", F.explode(_partitions(F.col("shingle"), bounds)).alias("partition")))
     candidates = broadcast_if_small(stored(
-        shingles.join(sketches, "shingle").select("doc", "item").distinct(), "contained-candidates"))
+        shingles.join(sketches, ["partition", "shingle"]).select("doc", "item").distinct(), "contained-candidates"))
 
     share = F.size(F.array_intersect("item_set", "doc_set"))
     matched = (texts.join(candidates, "doc").select("doc", "item", _shingle_set(F.col("words"), n).alias("doc_set"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fxflow.llm import archives, conversations, licences, near_duplicates, neighbours, packing, repeats, sharding
-from fxflow.llm.decontamination import contained_items
+from fxflow.llm.decontamination import _partitions, contained_items
 from fxflow.llm.suffixes import repeated_starts, suffix_array
 from fxflow.llm.tokens import default_vocabulary, encoder
 from fxflow.llm.toxicity import is_held_out, learn_toxicity, toxicity_score
@@ -233,6 +233,11 @@ def test_contained_items(spark, docs, texts, empty):
     assert contained_items(empty, items).count() == contained_items(docs, items.limit(0)).count() == 0
 
 
+def test_shingles_meet_partitions_by_their_own_bounds(spark):
+    rows = spark.range(1, 5).select("id", _partitions(F.col("id"), {3: 3, 6: 1}).alias("partitions")).collect()
+    assert {r.id: r.partitions for r in rows} == {1: [3, 6], 2: [3], 3: [3], 4: []}
+
+
 def test_suffix_array():
     rng = np.random.default_rng(0)
     for _ in range(100):
