@@ -10,6 +10,9 @@ from fxflow.workspace import new_run_dir
 #: Tables of at most this many rows may be broadcast, after their rows are counted.
 MAX_BROADCAST_ROWS = 500_000
 
+#: Characters of scripts that put no blanks between words, as a range in regular expressions.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+
 
 def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))

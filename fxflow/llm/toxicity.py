@@ -18,10 +18,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxflow.llm.common import table, text_or_empty
+from fxflow.llm.common import UNSPACED, table, text_or_empty
 
 _WORD = re.compile(r"\w+")
-_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{2,}")
+_UNSPACED = re.compile(f"[{UNSPACED}]{{2,}}")
 _BUCKETS = 1 << 20
 _SHORT, _LONG = 5, 8  # characters of a word that make its two terms
 

@@ -233,6 +233,14 @@ def test_contained_items(spark, docs, texts, empty):
     assert contained_items(empty, items).count() == contained_items(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_and_items_without_blanks(spark):
+    docs = spark.createDataFrame([(1, "It is (Blue Whale) here"), (2, "a whale, blue"), (3, "他说今天的天气非常好我们走吧"), (4, "whale")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, "blue whale"), (2, "今天的天气非常好"), (3, "天气"), (4, "Whale?"), (5, "...")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.containment for r in contained_items(docs, items).collect()}
+    assert got == dict.fromkeys([(1, 1), (3, 2), (3, 3), (1, 4), (2, 4), (4, 4)], 1.0)
+
+
 def test_shingles_meet_partitions_by_their_own_bounds(spark):
     rows = spark.range(1, 5).select("id", _partitions(F.col("id"), {3: 3, 6: 1}).alias("partitions")).collect()
     assert {r.id: r.partitions for r in rows} == {1: [3, 6], 2: [3], 3: [3], 4: []}
