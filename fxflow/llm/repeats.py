@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxflow.llm.common import broadcast_if_small, stored, table, text_or_empty
+from fxflow.llm.common import stored, table, text_or_empty
 from fxflow.llm.suffixes import repeated_starts
 
 _PIECE = 64
@@ -163,7 +163,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, gathered: int = _GATHERED
     shared = stored(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("passages")).where("passages > 1"), "shared-anchors")
     wanted = (distinct.join(shared, "anchor").select("at.*", "anchor", (F.col("n") == 1).alias("single"))
               .groupBy("doc", "mark").agg(F.collect_list(F.struct("first", "last", "anchor", "single")).alias("wanted")))
-    wanted = broadcast_if_small(stored(wanted, "wanted-passages"))
+    wanted = stored(wanted, "wanted-passages")  # its rows have no bound in bytes, so Spark chooses the join by size
     cut = stored(texts.join(wanted, ["doc", "mark"]).select("doc", "mark", "text", "wanted").dropDuplicates(["doc", "mark"])
                  .mapInPandas(_cut_out(length), "doc long, mark long, first long, anchor long, single boolean, data binary"),
                  "cut-passages")
@@ -196,7 +196,7 @@ def _kept(data: bytes, spans) -> tuple[bytes, int]:
 
 def _with_spans(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
     """``docs`` with the columns ``__doc``, ``__mark`` and ``__spans``."""
-    spans = broadcast_if_small(repeated_spans(docs, length, id_col=id_col, text_col=text_col).toDF("__doc", "__mark", "__spans"))
+    spans = repeated_spans(docs, length, id_col=id_col, text_col=text_col).toDF("__doc", "__mark", "__spans")
     doc, mark = _row_key(id_col, text_col)
     return docs.withColumns({"__doc": doc, "__mark": mark}).join(spans, ["__doc", "__mark"], "left")
 
