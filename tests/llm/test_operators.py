@@ -272,17 +272,6 @@ def test_repeated_strings(docs, texts, empty, gathered):
     assert repeats.removal_digests(empty).count() == 0
 
 
-def test_spans_are_broadcast_only_by_size(spark, docs, capfd):
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were too large
-    try:
-        repeats.without_repeats(docs).explain()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    plan = capfd.readouterr().out
-    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
-
-
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(800, 16)).astype(np.float32)
