@@ -92,3 +92,56 @@ def encoder(path: str) -> Encoder:
 def default_vocabulary() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+class _WordCache(dict):
+    """Packed ids of a piece without blanks; bounded in size."""
+
+    max_pieces, max_chars = 300_000, 30
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self._tokenizer = tokenizer
+
+    def __missing__(self, piece: str) -> bytes:
+        word = piece.rstrip(string.punctuation)
+        # A capital I with a dot ends in a mark when in lower case, and marks stay with punctuation.
+        if word != piece and word.isalpha() and word[-1] != "\u0130":
+            return self[word] + self[piece[len(word):]]
+        ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) < self.max_pieces and len(piece) <= self.max_chars:
+            self[piece] = packed
+        return packed
+
+
+class WordEncoder:
+    """Encodes texts with a vocabulary that drops white space, exactly as it does on the whole text.
+
+    No token of such a vocabulary reaches over white space, so each piece between blanks is encoded
+    by itself and remembered.
+    """
+
+    _PIECES = re.compile("[^ \t\n\r]+")
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True
+        self._ids = _WordCache(tokenizer)
+
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text``, four little-endian bytes each."""
+        return b"".join(map(self._ids.__getitem__, self._PIECES.findall(text)))
+
+
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder per worker process and vocabulary."""
+    return WordEncoder(path)
+
+
+def word_vocabulary() -> str:
+    """The word vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
