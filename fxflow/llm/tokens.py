@@ -103,13 +103,19 @@ class _WordCache(dict):
         super().__init__()
         self._tokenizer = tokenizer
 
-    def __missing__(self, piece: str) -> bytes:
+    def _encoded(self, piece: str) -> bytes:
         word = piece.rstrip(string.punctuation)
         # A capital I with a dot ends in a mark when in lower case, and marks stay with punctuation.
         if word != piece and word.isalpha() and word[-1] != "\u0130":
             return self[word] + self[piece[len(word):]]
-        ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if piece.isascii() and piece.isalpha():  # nothing to normalise or to split
+            ids = [token.id for token in self._tokenizer.model.tokenize(piece.lower())]
+        else:
+            ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, piece: str) -> bytes:
+        packed = self._encoded(piece)
         if len(self) < self.max_pieces and len(piece) <= self.max_chars:
             self[piece] = packed
         return packed
