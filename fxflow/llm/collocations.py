@@ -2,7 +2,7 @@
 
 Three passes over the texts.  The first counts words: a phrase is as rare as its rarest word at least.  The second adds
 hashed phrases of frequent words to Misra-Gries summaries, one for each range of hashes, which keep every frequent phrase
-and few others.  The third counts those exactly, by their text.  Between passes only bitmaps of fixed size go to
+and few others; pairs of words go first, since longer phrases consist of them.  The third counts those exactly, by their text.  Between passes only bitmaps of fixed size go to
 the tasks; a hash that meets another one by chance costs time there, but changes no result.
 """
 
@@ -25,7 +25,8 @@ _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _TO_BREAK = bytes.maketrans(_BREAKS + b"\t", b"\n" * len(_BREAKS) + b" ")
 _HASH_SEED = 42  # of Spark's xxhash64
 _BITMAP_BITS, _BUCKET_BITS = 27, 15  # of a bitmap, and of one of the rows that Spark builds it from
-_SUMMARY_MASS = 1 << 26  # occurrences of phrases for each summary
+_SUMMARY_MASS = 1 << 24  # occurrences of phrases for each summary
+_HELD_ITEMS = 300_000  # counted in a task before they are passed on
 _CHUNK = 1 << 22  # bytes of text, or keys, handled at once
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -54,33 +55,24 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
             yield lang, words(texts)
 
 
-def _tallies(tally: dict[str, Counter], name: str) -> pa.RecordBatch:
-    rows = [(lang, item, n) for lang, items in tally.items() for item, n in items.items()]
-    langs, items, counts = zip(*rows)
-    return pa.RecordBatch.from_pydict({
-        "lang": pa.array(langs), name: pa.array([None if i is None else i.decode("utf-8") for i in items], pa.string()),
-        "n": pa.array(counts, pa.int64())})
-
-
-def _emitted(tally: dict[str, Counter], name: str, last: bool) -> Iterator[pa.RecordBatch]:
-    """What has been counted, once it is much or no more will come."""
-    if tally and (last or sum(map(len, tally.values())) > 300_000):
-        yield _tallies(tally, name)
-        tally.clear()
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of each word, and of all words under null."""
-    tally: dict[str, Counter] = {}
+    def emitted(lang: str, tally: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({
+            "lang": pa.array([lang] * len(tally), pa.string()), "word": pa.array([w and w.decode("utf-8") for w in tally], pa.string()),
+            "n": pa.array(tally.values(), pa.int64())})
+
+    tallies: dict[str, Counter] = {}
     for lang, words in _chunks(batches):
         own = Counter(words)
         own.pop(b"", None)
         own.pop(b"\n", None)
-        if own:
-            own[None] = own.total()
-            tally.setdefault(lang, Counter()).update(own)
-        yield from _emitted(tally, "word", last=False)
-    yield from _emitted(tally, "word", last=True)
+        own[None] = own.total()
+        tallies.setdefault(lang, Counter()).update(own)
+        if len(tallies[lang]) > _HELD_ITEMS:
+            yield emitted(lang, tallies.pop(lang))
+    for lang, tally in tallies.items():
+        yield emitted(lang, tally)
 
 
 # --- hashed phrases ----------------------------------------------------------
@@ -103,25 +95,43 @@ class _WordHashes(dict):
         return code
 
 
-def _phrases(lang: str, codes: np.ndarray, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length, where phrases of frequent words start within pieces, and their hashes."""
-    places = np.arange(len(codes))
-    stops = np.append(np.flatnonzero(codes == 0), len(codes))
-    room = stops[np.searchsorted(stops, places)] - places
-    starts = places[room >= 2]
-    keys = codes * _A + np.uint64(xxhash.xxh64_intdigest(lang.encode()))
-    hashes = keys[starts]
-    for length in range(2, max_words + 1):
-        fits = room[starts] >= length
-        starts, hashes = starts[fits], hashes[fits]
-        hashes = (hashes ^ (hashes >> np.uint64(29))) * _B + codes[starts + length - 1] * _A
-        yield length, starts, hashes ^ (hashes >> np.uint64(32))
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slots = hashes & np.uint64((1 << _BITMAP_BITS) - 1)
+    return (bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & np.uint8(1)).astype(bool)
+
 
+class _Phrases:
+    """Finds phrases of frequent words, and of frequent pairs of words if their bitmap is given."""
 
-def _hash_phrases(frequent, max_words: int, parts: int):
+    def __init__(self, words: np.ndarray, pairs: np.ndarray | None = None):
+        self._words, self._pairs = _WordHashes(words), pairs
+
+    def __call__(self, lang: str, words: list[bytes], longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length from 2 on, where phrases start within pieces, and their hashes."""
+        codes = np.fromiter(map(self._words.__getitem__, words), np.uint64, len(words))
+        keys = codes * _A
+        hashes = keys + np.uint64(xxhash.xxh64_intdigest(lang.encode()))
+        starts = np.flatnonzero((codes[:-1] != 0) & (codes[1:] != 0))
+        linked = np.zeros(len(words) + longest, dtype=bool)  # words that go on with the next one
+        for length in range(2, longest + 1):
+            hashes = (hashes[starts] if length == 2 else hashes) ^ np.uint64(length)
+            hashes = (hashes ^ (hashes >> np.uint64(29))) * _B + keys[starts + length - 1]
+            found = hashes ^ (hashes >> np.uint64(32))
+            if length == 2:
+                if self._pairs is not None:
+                    frequent = _marked(self._pairs, found)
+                    starts, hashes, found = starts[frequent], hashes[frequent], found[frequent]
+                linked[starts] = True
+            yield length, starts, found
+            longer = linked[starts + length - 1]
+            starts, hashes = starts[longer], hashes[longer]
+
+
+def _hash_phrases(frequent, pairs, longest: int, parts: int):
     """A function for mapInArrow: counted hashes of phrases, cut into ranges of hashes.
 
-    These are summaries too small to lose anything yet; ``mass`` is what they count.
+    Without ``pairs`` these are pairs of words, with it longer phrases.  The counts are summaries too small to lose
+    anything yet; ``mass`` is what they count.
     """
     width = (1 << 64) // parts + 1
     bounds = np.array([part * width for part in range(1, parts)], dtype=np.uint64)
@@ -133,17 +143,16 @@ def _hash_phrases(frequent, max_words: int, parts: int):
         return pa.RecordBatch.from_pydict({
             "part": pa.array([p for p, _, _ in filled], pa.int64()),
             "mass": pa.array([int(counts[a:b].sum()) for _, a, b in filled], pa.int64()),
-            "keys": pa.array([keys[a:b].tobytes() for _, a, b in filled]),
-            "counts": pa.array([counts[a:b].astype("<u4").tobytes() for _, a, b in filled])})
+            "keys": pa.array([keys[a:b].tobytes() for _, a, b in filled], pa.binary()),
+            "counts": pa.array([counts[a:b].astype("<u4").tobytes() for _, a, b in filled], pa.binary())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, held, size = _WordHashes(frequent.value), [], 0
+        phrases, held, size = _Phrases(frequent.value, pairs and pairs.value), [], 0
         for lang, words in _chunks(batches):
-            words = list(filter(None, words))
-            codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-            for _, _, keys in _phrases(lang, codes, max_words):
-                held.append(keys)
-                size += len(keys)
+            for length, _, keys in phrases(lang, list(filter(None, words)), longest):
+                if length > 2 or pairs is None:
+                    held.append(keys)
+                    size += len(keys)
             if size >= _CHUNK:
                 yield block(held)
                 held, size = [], 0
@@ -194,20 +203,64 @@ def _bitmap(hashes: DataFrame, hash_: Column) -> np.ndarray:
     return bits.reshape(-1)
 
 
-def _count_phrases(frequent, phrases, max_words: int):
-    """A function for mapInArrow: counts of phrases, by their text, whose hash is in the bitmap ``phrases``."""
+def _frequent_hashes(texts: DataFrame, frequent, pairs, longest: int, mass: int, threshold: int) -> np.ndarray:
+    """A bitmap of the hashes of all phrases that occur ``threshold`` times, and of few others.
+
+    ``mass`` is the most phrases that there can be; it decides how many summaries share them.
+    """
+    parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(mass / _SUMMARY_MASS))
+    blocks = texts.mapInArrow(_hash_phrases(frequent, pairs, longest, parts), "part long, mass long, keys binary, counts binary")
+    found = blocks.withColumn("part_mass", F.sum("mass").over(Window.partitionBy("part"))).mapInArrow(_summarise(threshold), "hash long")
+    return _bitmap(found, F.col("hash"))
+
+
+def _count_phrases(frequent, pairs, longer, longest: int, parts: int):
+    """A function for mapInArrow: counts of phrases, by their text, whose hashes are in the bitmaps.
+
+    They are dealt to ``parts`` and joined by line breaks, which no phrase holds.
+    """
+    def emitted(lang: str, tally: Counter) -> pa.RecordBatch:
+        dealt: dict[int, list[bytes]] = {}
+        for phrase in tally:
+            dealt.setdefault(xxhash.xxh64_intdigest(phrase) % parts, []).append(phrase)
+        return pa.RecordBatch.from_pydict({
+            "lang": pa.array([lang] * len(dealt), pa.string()), "part": pa.array(dealt, pa.int64()),
+            "phrases": pa.array([b"\n".join(p) for p in dealt.values()], pa.binary()),
+            "counts": pa.array([np.array([tally[x] for x in p], "<i8").tobytes() for p in dealt.values()], pa.binary())})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, wanted, tally = _WordHashes(frequent.value), phrases.value, {}
+        phrases, tallies = _Phrases(frequent.value, pairs.value), {}
         for lang, words in _chunks(batches):
-            words = list(filter(None, words))
-            codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-            own = tally.setdefault(lang, Counter())
-            for length, starts, keys in _phrases(lang, codes, max_words):
-                slots = keys & np.uint64((1 << _BITMAP_BITS) - 1)
-                hit = wanted[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & np.uint8(1)
-                own.update(b" ".join(words[i:i + length]) for i in starts[hit.astype(bool)].tolist())
-            yield from _emitted(tally, "phrase", last=False)
-        yield from _emitted({k: v for k, v in tally.items() if v}, "phrase", last=True)
+            words, own = list(filter(None, words)), tallies.setdefault(lang, Counter())
+            for length, starts, keys in phrases(lang, words, longest):
+                hit = starts if length == 2 else starts[_marked(longer.value, keys)]
+                own.update(b" ".join(words[i:i + length]) for i in hit.tolist())
+            if len(own) > _HELD_ITEMS:
+                yield emitted(lang, tallies.pop(lang))
+        for lang, own in tallies.items():
+            yield emitted(lang, own)
+    return run
+
+
+def _add_counts(threshold: int):
+    """A function for mapInArrow: adds counts up, in order of language and part, to phrases that are frequent."""
+    def frequent(lang: str, tally: Counter) -> pa.RecordBatch:
+        kept = {p.decode("utf-8"): n for p, n in tally.items() if n >= threshold}
+        return pa.RecordBatch.from_pydict({
+            "lang": pa.array([lang] * len(kept), pa.string()), "phrase": pa.array(kept, pa.string()), "n": pa.array(kept.values(), pa.int64())})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, tally = None, Counter()
+        for batch in batches:
+            for row in batch.to_pylist():
+                if (row["lang"], row["part"]) != group:
+                    if group:
+                        yield frequent(group[0], tally)
+                    group, tally = (row["lang"], row["part"]), Counter()
+                for phrase, n in zip(row["phrases"].split(b"\n"), np.frombuffer(row["counts"], "<i8").tolist()):
+                    tally[phrase] += n
+        if group:
+            yield frequent(group[0], tally)
     return run
 
 
@@ -226,16 +279,16 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5,
     total = words.where("word is null").agg(F.sum("n")).first()[0] or 0
     frequent = _bitmap(words.where("word is not null"), F.xxhash64("word"))
 
-    # Every word begins at most one phrase of each length.
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total * (max_words - 1) / _SUMMARY_MASS))
-    frequent = spark.sparkContext.broadcast(frequent)
-    summaries = texts.mapInArrow(_hash_phrases(frequent, max_words, parts), "part long, mass long, keys binary, counts binary")
-    found = (summaries.withColumn("part_mass", F.sum("mass").over(Window.partitionBy("part")))
-             .mapInArrow(_summarise(min_count), "hash long"))
-    phrases = spark.sparkContext.broadcast(_bitmap(stored(found, "phrase-hashes"), F.col("hash")))
-    counts = (texts.mapInArrow(_count_phrases(frequent, phrases, max_words), "lang string, phrase string, n long")
-              .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
-    return stored(counts.withColumn("words", F.size(F.split("phrase", " "))).unionByName(
+    share = spark.sparkContext.broadcast
+    frequent = share(frequent)
+    pairs = share(_frequent_hashes(texts, frequent, None, 2, total, min_count))
+    longer = share(_frequent_hashes(texts, frequent, pairs, max_words, total * (max_words - 2), min_count))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / _SUMMARY_MASS))
+    phrases = (texts.mapInArrow(_count_phrases(frequent, pairs, longer, max_words, parts),
+                                "lang string, part long, phrases binary, counts binary")
+               .repartition("lang", "part").sortWithinPartitions("lang", "part")
+               .mapInArrow(_add_counts(min_count), "lang string, phrase string, n long"))
+    return stored(phrases.withColumn("words", F.size(F.split("phrase", " "))).unionByName(
         words.select("lang", F.col("word").alias("phrase"), "n", F.when(F.col("word").isNotNull(), 1).alias("words"))),
         "frequent-phrases")
 
