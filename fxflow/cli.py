@@ -38,10 +38,11 @@ def _read_file(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _source(args) -> TopicSource:
+def _source(args, topic: str) -> TopicSource:
+    names = {topic: args.topic} if args.topic else {}
     if args.kafka:
-        return TopicSource(args.kafka, "kafka", starting=args.starting)
-    return TopicSource(args.topics_dir, "parquet", file_glob=args.topics_glob)
+        return TopicSource(args.kafka, "kafka", starting=args.starting, names=names)
+    return TopicSource(args.topics_dir, "parquet", file_glob=args.topics_glob, names=names)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -53,6 +54,7 @@ def main(argv: list[str] | None = None) -> None:
         g.add_argument("--kafka", help="bootstrap servers")
         g.add_argument("--topics-dir", help="folder of stored topic records")
         s.add_argument("--topics-glob", default=None)
+        s.add_argument("--topic", default=None, help="name of the topic, where it is not the usual one")
         s.add_argument("--starting", default="earliest", choices=["earliest", "latest"])
         s.add_argument("--quarantine", required=True)
         s.add_argument("--checkpoint", required=True)
@@ -73,11 +75,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.cmd == "transactions-in-eur":
         customers = dimensions.clean_customers(_read_file(spark, args.customers, schemas.CUSTOMERS)).persist()
         quotes = bounded_broadcast(dimensions.clean_rates(_read_file(spark, args.rates, schemas.RATES)))
-        qs = ingest.start_transactions_in_eur(spark, _source(args), customers, quotes, args.facts,
+        qs = ingest.start_transactions_in_eur(spark, _source(args, schemas.TRANSACTIONS_TOPIC), customers, quotes, args.facts,
                                               args.quarantine, args.checkpoint, args.trigger)
         ingest.await_all(qs)
     elif args.cmd == "rate-ingest":
-        qs = ingest.start_rate_ingest(spark, _source(args), args.rates_table, args.quarantine,
+        qs = ingest.start_rate_ingest(spark, _source(args, schemas.RATES_TOPIC), args.rates_table, args.quarantine,
                                       args.checkpoint, args.trigger)
         ingest.await_all(qs)
     else:

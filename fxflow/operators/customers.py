@@ -16,42 +16,59 @@ from fxflow.functions.values import utc_midnight
 _DETAILS = ["country", "customer_age", "customer_gender"]
 
 
-def _candidates(clean_customers: DataFrame, customer_messages: DataFrame) -> DataFrame:
-    """File rows (``_src`` 0, no time) and accepted messages (``_src`` 1)."""
-    file_rows = clean_customers.select(
-        "customer_id", *_DETAILS, F.lit(0).alias("_src"),
-        F.lit(None).cast("timestamp").alias("published_at"),
-        F.lit(None).cast("int").alias("topic_partition"), F.lit(None).cast("long").alias("message_offset"))
-    msgs = customer_messages.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", *_DETAILS, F.lit(1).alias("_src"), "published_at", "topic_partition",
-        "message_offset")
-    return file_rows.unionByName(msgs)
+ORDER = ["_src", "published_at", "topic_partition", "message_offset"]
+
+
+def candidates(clean_customers: DataFrame | None, customer_messages: DataFrame | None) -> DataFrame:
+    """File rows (``_src`` 0, no time) and accepted messages (``_src`` 1), or only one of them."""
+    parts = []
+    if clean_customers is not None:
+        parts.append(clean_customers.select(
+            "customer_id", *_DETAILS, F.lit(0).alias("_src"),
+            F.lit(None).cast("timestamp").alias("published_at"),
+            F.lit(None).cast("int").alias("topic_partition"), F.lit(None).cast("long").alias("message_offset")))
+    if customer_messages is not None:
+        parts.append(customer_messages.where(F.col("customer_id").isNotNull()).select(
+            "customer_id", *_DETAILS, F.lit(1).alias("_src"), "published_at", "topic_partition", "message_offset"))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def latest(clean_customers: DataFrame, customer_messages: DataFrame) -> DataFrame:
     """Current details per customer: the latest accepted message, else the file row."""
-    c = _candidates(clean_customers, customer_messages)
-    order = F.struct("_src", "published_at", "topic_partition", "message_offset")
+    c = candidates(clean_customers, customer_messages)
+    order = F.struct(*ORDER)
     row = F.struct(*_DETAILS, F.col("published_at").alias("updated_at"))
     return (c.groupBy("customer_id").agg(F.max_by(row, order).alias("w"))
             .select("customer_id", *[f"w.{d}" for d in _DETAILS], "w.updated_at"))
 
 
+def with_intervals(versions: DataFrame) -> DataFrame:
+    """Candidate versions with ``version``, ``valid_from``, ``valid_to`` and ``is_current``.
+
+    A candidate that repeats the details of the one before it is no version; its ``version`` is null.
+    """
+    by_customer = Window.partitionBy("customer_id").orderBy(*ORDER)
+    same = F.row_number().over(by_customer) > 1
+    for d in _DETAILS:
+        same = same & F.col(d).eqNullSafe(F.lag(d).over(by_customer))
+    among_alike = Window.partitionBy("customer_id", "_same").orderBy(*ORDER)
+    kept = ~F.col("_same")
+    return versions.withColumn("_same", same).withColumns({
+        "version": F.when(kept, F.row_number().over(among_alike)).cast("int"),
+        "valid_from": F.when(kept, F.col("published_at")),
+        "valid_to": F.when(kept, F.lead("published_at").over(among_alike)),
+        "is_current": kept & F.lead("_src").over(among_alike).isNull()}).drop("_same")
+
+
+def only_versions(candidates_: DataFrame) -> DataFrame:
+    """The history as readers see it: versions with their intervals."""
+    return candidates_.where(F.col("version").isNotNull()).select(
+        "customer_id", "version", *_DETAILS, "valid_from", "valid_to", "is_current")
+
+
 def history(clean_customers: DataFrame, customer_messages: DataFrame) -> DataFrame:
     """Validity intervals of each customer's details (type-2 history)."""
-    c = _candidates(clean_customers, customer_messages)
-    w = Window.partitionBy("customer_id").orderBy("_src", "published_at", "topic_partition", "message_offset")
-    same = F.lit(True)
-    for d in _DETAILS:
-        same = same & F.col(d).eqNullSafe(F.lag(d).over(w))
-    first = F.row_number().over(w) == 1
-    kept = c.withColumn("_keep", first | ~same).where("_keep")
-    w2 = Window.partitionBy("customer_id").orderBy("_src", "published_at", "topic_partition", "message_offset")
-    nxt = F.lead("published_at").over(w2)
-    is_last = F.lead("_src").over(w2).isNull()
-    return kept.select("customer_id", F.row_number().over(w2).cast("int").alias("version"), *_DETAILS,
-                       F.col("published_at").alias("valid_from"), nxt.alias("valid_to"),
-                       is_last.alias("is_current"))
+    return only_versions(with_intervals(candidates(clean_customers, customer_messages)))
 
 
 def in_force(transactions: DataFrame, versions: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 import time
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -111,7 +112,7 @@ def start_at_latest(spark: SparkSession, source: TopicSource, customers: DataFra
     is published while the stream is stopped is read after a restart.
     """
     if source.fmt == "kafka":
-        src = TopicSource(source.location, "kafka", None, "latest", dict(source.options))
+        src = replace(source, starting="latest")
     else:
         started = _first_start(spark, run_dir)
 
@@ -120,7 +121,7 @@ def start_at_latest(spark: SparkSession, source: TopicSource, customers: DataFra
                 df = super().stream(spark_, topics)
                 return df.where(F.col("published_at") >= F.timestamp_seconds(F.lit(started)))
 
-        src = _FromNow(source.location, source.fmt, source.file_glob, "latest", dict(source.options))
+        src = _FromNow(**vars(source))
     return ingest.start_transactions_in_eur(spark, src, customers, quotes, f"{run_dir}/facts",
                                             f"{run_dir}/quarantine", f"{run_dir}/checkpoints", trigger)
 

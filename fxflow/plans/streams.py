@@ -18,7 +18,7 @@ from fxflow import schemas
 from fxflow.functions.values import cents
 from fxflow.operators import conversion, summary
 from fxflow.plans import inputs
-from fxflow.streaming import ingest, stateful
+from fxflow.streaming import history, ingest, stateful
 from fxflow.streaming.source import TopicSource
 from fxflow.workspace import new_run_dir
 
@@ -37,7 +37,7 @@ def transactions_in_eur(spark: SparkSession, data_dir: str, source: TopicSource
         spark, source or topic_source(data_dir), inputs.customers(spark, data_dir), inputs.quotes(spark, data_dir),
         f"{run}/facts", f"{run}/quarantine", f"{run}/checkpoints")
     ingest.await_all(qs)
-    return spark.read.parquet(f"{run}/facts").select(*conversion.FACT_COLUMNS)
+    return spark.read.schema(schemas.FACTS).parquet(f"{run}/facts").select(*conversion.FACT_COLUMNS)
 
 
 def rate_ingest(spark: SparkSession, data_dir: str, source: TopicSource | None = None,
@@ -47,7 +47,7 @@ def rate_ingest(spark: SparkSession, data_dir: str, source: TopicSource | None =
     qs = ingest.start_rate_ingest(spark, source or topic_source(data_dir), f"{run}/rates",
                                   f"{run}/quarantine", f"{run}/checkpoints")
     ingest.await_all(qs)
-    return spark.read.parquet(f"{run}/rates").select(*[f.name for f in schemas.STORED_RATES.fields])
+    return spark.read.schema(schemas.STORED_RATES).parquet(f"{run}/rates")
 
 
 def rate_upsert(spark: SparkSession, data_dir: str, source: TopicSource | None = None,
@@ -66,6 +66,15 @@ def customer_change_ingest(spark: SparkSession, data_dir: str, source: TopicSour
     return stateful.current_customers(spark, f"{run}/changes", inputs.customers(spark, data_dir))
 
 
+def customer_history_merge(spark: SparkSession, data_dir: str, source: TopicSource | None = None,
+                           run_dir: str | None = None) -> DataFrame:
+    """Start the history table with the customer file and merge the customer topic into it, batch by batch."""
+    run = run_dir or new_run_dir(spark, "customer_history_merge")
+    history.start_history_merge(spark, source or topic_source(data_dir), inputs.customers(spark, data_dir),
+                                f"{run}/history", f"{run}/checkpoint").awaitTermination()
+    return history.customer_versions(spark, f"{run}/history")
+
+
 def monthly_summary_stream(spark: SparkSession, data_dir: str, source: TopicSource | None = None,
                            run_dir: str | None = None) -> DataFrame:
     run = run_dir or new_run_dir(spark, "monthly_summary_stream")

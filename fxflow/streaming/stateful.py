@@ -26,12 +26,13 @@ from fxflow.streaming.source import TopicSource
 ORDER = ["published_at", "topic_partition", "message_offset"]
 
 
-def start_upsert(df: DataFrame, keys: list[Column | str], aggs: list[Column], path: str, checkpoint: str,
+def start_upsert(df: DataFrame, keys: list[str], aggs: list[Column], path: str, checkpoint: str,
                  trigger: str | None = None, name: str | None = None) -> StreamingQuery:
     agg = df.groupBy(*keys).agg(*aggs)
+    changelog.declare(df.sparkSession, path, agg.schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, batch_id, path)
+        changelog.write_batch(batch, batch_id, path, keys)
 
     w = (agg.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)))
