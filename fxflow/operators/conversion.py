@@ -79,6 +79,13 @@ def convert(transactions: DataFrame, customers: DataFrame | None, quotes: DataFr
     return out.select(*cols, *[c for c in extra if c not in cols])
 
 
+def reconvert(facts: DataFrame, quotes: DataFrame, target: str = "EUR", base: str = BASE) -> DataFrame:
+    """Facts that carry ``amount`` and ``currency``, with ``eur_amount`` by other quotes.  No row is added or dropped."""
+    return (_quote_joins(facts, quotes, target, base, "left")
+            .withColumn("eur_amount", _target_amount(target, base, F.col("_src"), F.col("_tgt")))
+            .drop("_has_tgt", "_src", "_tgt"))
+
+
 def annotate_conversion(transactions: DataFrame, customers: DataFrame, quotes: DataFrame,
                         target: str = "EUR", base: str = BASE,
                         max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
