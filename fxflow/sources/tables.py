@@ -46,6 +46,26 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return schemas.conform(raw, schema)
 
 
+RAW = "_raw"
+_NULL = "\0null\0"  # stands for an empty field while records are read, to tell it from empty text in quotes
+
+
+def read_csv_records(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The named columns of delimited files with a header, as text exactly as it stands, whatever their order.
+
+    Quoted fields may hold commas, doubled quotes and line breaks, so each file is read by one task.  ``_raw`` is the
+    text of a record whose number of fields is not the header's, else null.  All files of ``path`` have one header; the
+    read fails if one differs, rather than mixing columns up.  Raises ValueError if a column is missing.
+    """
+    options = {"header": True, "multiLine": True, "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW,
+               "enforceSchema": False, "nullValue": _NULL, "emptyValue": ""}
+    names = spark.read.options(**options).csv(path).columns
+    if missing := set(columns) - set(names):
+        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*names, RAW]])
+    return spark.read.options(**options).schema(schema).csv(path).select(*columns, RAW)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
               partition_column: str | None = None, lower: int | None = None,
               upper: int | None = None, num_partitions: int | None = None) -> DataFrame:
