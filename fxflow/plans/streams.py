@@ -18,7 +18,7 @@ from fxflow import schemas
 from fxflow.functions.values import cents
 from fxflow.operators import conversion, summary
 from fxflow.plans import inputs
-from fxflow.streaming import history, ingest, stateful
+from fxflow.streaming import archive, history, ingest, stateful
 from fxflow.streaming.source import TopicSource
 from fxflow.workspace import new_run_dir
 
@@ -66,6 +66,16 @@ def customer_change_ingest(spark: SparkSession, data_dir: str, source: TopicSour
     return stateful.current_customers(spark, f"{run}/changes", inputs.customers(spark, data_dir))
 
 
+def topic_archive(spark: SparkSession, data_dir: str, source: TopicSource | None = None,
+                  run_dir: str | None = None) -> DataFrame:
+    """Land every message of the three topics in an archive by topic and publish day."""
+    run = run_dir or new_run_dir(spark, "topic_archive")
+    archive.start_archive(spark, source or topic_source(data_dir), f"{run}/archive", f"{run}/checkpoint").awaitTermination()
+    columns = ["topic", "topic_partition", "message_offset", "message_key", "message_value", "published_at", "timestamp_type",
+               "headers", archive.DAY]
+    return archive.archived(spark, f"{run}/archive").select(columns)
+
+
 def customer_history_merge(spark: SparkSession, data_dir: str, source: TopicSource | None = None,
                            run_dir: str | None = None) -> DataFrame:
     """Start the history table with the customer file and merge the customer topic into it, batch by batch."""
