@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fxflow.functions.values import country_key, normalized_label
 from fxflow.operators.joins import skew_aware_join
@@ -80,3 +83,46 @@ def customer_demographics(clean_customers: DataFrame) -> DataFrame:
                  F.min("customer_age").alias("min_age"), F.max("customer_age").alias("max_age"),
                  F.avg("customer_age").alias("mean_age"))
             .select("country", "customer_gender", "customers", "min_age", "max_age", "mean_age"))
+
+
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column: missing, blank and different values, extremes and the most frequent value, all exact.
+
+    Each column is grouped by itself, so a scan reads that column alone and repeated values meet where they are
+    read.  Text compares by code points, numbers and dates by value; of equally frequent values the smallest counts.
+    """
+    parts = []
+    for field in df.schema.fields:
+        value = F.col("value")
+        blank = F.trim(value) == "" if field.dataType == T.StringType() else F.lit(False)
+        shown = {"min_value": F.min("value"), "max_value": F.max("value"),
+                 "top_value": F.min(F.when(value.isNotNull(), F.struct(-F.col("n"), "value")))["value"]}
+        parts.append(df.groupBy(F.col(field.name).alias("value")).agg(F.count(F.lit(1)).alias("n")).agg(
+            F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+            F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).alias("blank_count"),
+            F.count("value").alias("distinct_count"), *[v.cast("string").alias(k) for k, v in shown.items()],
+            F.coalesce(F.max(F.when(value.isNotNull(), F.col("n"))), F.lit(0)).alias("top_count")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def column_estimates(df: DataFrame, table_name: str, error: float = 0.02, tracked: int = 10_000) -> DataFrame:
+    """``column_profile``'s figures from sketches of fixed size, in one pass over all columns.
+
+    ``distinct_count`` has a relative standard deviation of ``error``.  ``top_value`` and ``top_count`` come from
+    ``tracked`` counters: values as frequent as one row in ``tracked`` are found.  Other figures are exact.
+    """
+    figures = []
+    for field in df.schema.fields:
+        value = F.col(field.name)
+        blank = F.trim(value) == "" if field.dataType == T.StringType() else F.lit(False)
+        most = F.call_function("approx_top_k", value, F.lit(2), F.lit(tracked))  # one of them may be null
+        top = F.get(F.filter(most, lambda v: v["item"].isNotNull()), 0)
+        figures.append(F.struct(
+            F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"), F.count(F.lit(1)).alias("row_count"),
+            F.count_if(value.isNull()).alias("null_count"), F.count_if(blank).alias("blank_count"),
+            F.approx_count_distinct(value, error).alias("distinct_count"),
+            *[v.cast("string").alias(k) for k, v in (("min_value", F.min(value)), ("max_value", F.max(value)), ("top_value", top["item"]))],
+            F.coalesce(top["count"], F.lit(0)).cast("long").alias("top_count")))
+    return df.agg(F.array(*figures).alias("rows")).select(F.inline("rows"))

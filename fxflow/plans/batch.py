@@ -48,6 +48,13 @@ def country_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.country_label_audit(customer_load(spark, data_dir))
 
 
+def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the customer, transaction and rate files, before anything is cleaned."""
+    tables = {"customer_profiles": inputs.raw_customers, "account_transactions": inputs.transactions, "exchange_rates": inputs.raw_rates}
+    profiles = [quality.column_profile(read(spark, data_dir), name) for name, read in tables.items()]
+    return profiles[0].unionByName(profiles[1]).unionByName(profiles[2])
+
+
 def customer_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.customer_demographics(customer_load(spark, data_dir))
 
