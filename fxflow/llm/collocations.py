@@ -15,16 +15,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fxflow.llm.bitmaps import bitmap, marked
 from fxflow.llm.common import stored, table
 from fxflow.llm.frequent_items import Summary, counted
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _TO_BREAK = bytes.maketrans(_BREAKS + b"\t", b"\n" * len(_BREAKS) + b" ")
 _HASH_SEED = 42  # of Spark's xxhash64
-_BITMAP_BITS, _BUCKET_BITS = 27, 15  # of a bitmap, and of one of the rows that Spark builds it from
 _SUMMARY_MASS = 1 << 24  # occurrences of phrases for each summary
 _HELD_ITEMS = 300_000  # counted in a task before they are passed on
 _CHUNK = 1 << 22  # bytes of text, or keys, handled at once
@@ -88,18 +88,13 @@ class _WordHashes(dict):
 
     def __missing__(self, word: bytes) -> int:
         code = xxhash.xxh64_intdigest(word, seed=_HASH_SEED)
-        slot = code & ((1 << _BITMAP_BITS) - 1)
+        slot = code & (len(self._frequent) * 8 - 1)
         code = (code | 1) if self._frequent[slot >> 3] >> (slot & 7) & 1 else 0
         if len(self) < self.max_words and len(word) <= self.max_bytes:
             self[word] = code
         return code
 
 
-def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slots = hashes & np.uint64((1 << _BITMAP_BITS) - 1)
-    return (bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & np.uint8(1)).astype(bool)
-
-
 class _Phrases:
     """Finds phrases of frequent words, and of frequent pairs of words if their bitmap is given."""
 
@@ -119,7 +114,7 @@ class _Phrases:
             found = hashes ^ (hashes >> np.uint64(32))
             if length == 2:
                 if self._pairs is not None:
-                    frequent = _marked(self._pairs, found)
+                    frequent = marked(self._pairs, found)
                     starts, hashes, found = starts[frequent], hashes[frequent], found[frequent]
                 linked[starts] = True
             yield length, starts, found
@@ -191,18 +186,6 @@ def _summarise(threshold: int):
     return run
 
 
-def _bitmap(hashes: DataFrame, hash_: Column) -> np.ndarray:
-    """A bitmap of fixed size with a bit for each hash."""
-    slot = hash_.bitwiseAND(F.lit((1 << _BITMAP_BITS) - 1))
-    rows = (hashes.select(F.shiftright(slot, _BUCKET_BITS).alias("bucket"),
-                          slot.bitwiseAND(F.lit((1 << _BUCKET_BITS) - 1)).alias("bit"))
-            .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
-    bits = np.zeros((1 << (_BITMAP_BITS - _BUCKET_BITS), 1 << (_BUCKET_BITS - 3)), np.uint8)
-    for row in rows:
-        bits[row.bucket] = np.frombuffer(row.bits, np.uint8)
-    return bits.reshape(-1)
-
-
 def _frequent_hashes(texts: DataFrame, frequent, pairs, longest: int, mass: int, threshold: int) -> np.ndarray:
     """A bitmap of the hashes of all phrases that occur ``threshold`` times, and of few others.
 
@@ -211,7 +194,7 @@ def _frequent_hashes(texts: DataFrame, frequent, pairs, longest: int, mass: int,
     parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(mass / _SUMMARY_MASS))
     blocks = texts.mapInArrow(_hash_phrases(frequent, pairs, longest, parts), "part long, mass long, keys binary, counts binary")
     found = blocks.withColumn("part_mass", F.sum("mass").over(Window.partitionBy("part"))).mapInArrow(_summarise(threshold), "hash long")
-    return _bitmap(found, F.col("hash"))
+    return bitmap(found, F.col("hash"))
 
 
 def _count_phrases(frequent, pairs, longer, longest: int, parts: int):
@@ -233,7 +216,7 @@ def _count_phrases(frequent, pairs, longer, longest: int, parts: int):
         for lang, words in _chunks(batches):
             words, own = list(filter(None, words)), tallies.setdefault(lang, Counter())
             for length, starts, keys in phrases(lang, words, longest):
-                hit = starts if length == 2 else starts[_marked(longer.value, keys)]
+                hit = starts if length == 2 else starts[marked(longer.value, keys)]
                 own.update(b" ".join(words[i:i + length]) for i in hit.tolist())
             if len(own) > _HELD_ITEMS:
                 yield emitted(lang, tallies.pop(lang))
@@ -277,7 +260,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5,
     words = stored(texts.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(
         F.sum("n").alias("n")).where(F.col("word").isNull() | (F.col("n") >= min_count)), "frequent-words")
     total = words.where("word is null").agg(F.sum("n")).first()[0] or 0
-    frequent = _bitmap(words.where("word is not null"), F.xxhash64("word"))
+    frequent = bitmap(words.where("word is not null"), F.xxhash64("word"))
 
     share = spark.sparkContext.broadcast
     frequent = share(frequent)

@@ -2,7 +2,7 @@
 
 Every string of ``length`` bytes holds an anchor: the piece of ``_PIECE`` bytes
 with the smallest hash in it.  Equal strings have equal anchors, so texts need to be
-compared only where they share one.  The strings around an anchor form a
+compared only where they share one; passages whose anchor occurs once are never written.  The strings around an anchor form a
 passage.  Passages that are equal as a whole are repeated as a whole; those that
 share only their anchor are gathered by it, and a suffix array of them tells from
 neighbouring suffixes which strings occur twice.
@@ -19,7 +19,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxflow.llm.bitmaps import bitmap, marked
 from fxflow.llm.common import broadcast_if_small, stored, table, text_or_empty
+from fxflow.llm.frequent_items import counted
 from fxflow.llm.suffixes import repeated_starts
 
 _PIECE = 64
@@ -57,17 +59,36 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return first, np.append(first[1:], len(place)) - 1, hashes[place[first]].astype(np.int64)
 
 
-def _passages(length: int):
-    """A function for mapInPandas: every passage of every text, with digests of its anchor and of itself."""
+def _blocks(text: str, length: int) -> Iterator[tuple[int, bytes]]:
+    """A text's bytes in blocks that together hold each string of ``length`` bytes once, with their places."""
+    data = text.encode("utf-8")
+    for start in range(0, max(1, len(data) - length + 1), _BLOCK):
+        yield start, data[start:start + _BLOCK + length - 1]
+
+
+def _count_anchors(length: int):
+    """A function for mapInPandas: how often each anchor occurs."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for low in range(0, len(batch), 2000):
+                found = [anchors(np.frombuffer(block, np.uint8), length)[2]
+                         for text in batch["text"].iloc[low:low + 2000] for _, block in _blocks(text, length)]
+                keys, counts = counted(np.concatenate(found))
+                yield pd.DataFrame({"anchor": keys, "n": counts})
+    return run
+
+
+def _passages(length: int, repeated):
+    """A function for mapInPandas: passages whose anchor may be repeated, with digests of the anchor and of themselves."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for low in range(0, len(batch), 500):
                 parts = []
                 for doc, mark, text in batch.iloc[low:low + 500].itertuples(index=False):
-                    data = text.encode("utf-8")
-                    for start in range(0, max(1, len(data) - length + 1), _BLOCK):
-                        block = data[start:start + _BLOCK + length - 1]
+                    for start, block in _blocks(text, length):
                         first, last, anchor = anchors(np.frombuffer(block, np.uint8), length)
+                        kept = marked(repeated.value, anchor.view(np.uint64))
+                        first, last, anchor = first[kept], last[kept], anchor[kept]
                         whole = [xxhash.xxh3_64_intdigest(block[a:b + length]) for a, b in zip(first, last)]
                         parts.append((doc, mark, first + start, last + start, anchor, np.array(whole, np.uint64).astype(np.int64)))
                 n = [len(p[2]) for p in parts]
@@ -149,8 +170,13 @@ def repeated_spans(docs: DataFrame, length: int = 200, gathered: int = _GATHERED
     with ``spans``, which may overlap.  ``length`` is at least 128.
     """
     texts = docs.select(*_row_key(id_col, text_col), text_or_empty(text_col).alias("text"))
+    repeated = stored(texts.select("text").mapInPandas(_count_anchors(length), "anchor long, n long")
+                      .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
+    # The bitmap grows with the anchors up to a fixed size; a fuller one only lets more passages through.
+    bits = min(30, max(20, (16 * repeated.count()).bit_length()))
+    repeated = docs.sparkSession.sparkContext.broadcast(bitmap(repeated, F.col("anchor"), bits))
     passages = stored(texts.mapInPandas(
-        _passages(length), "doc long, mark long, first long, last long, anchor long, whole long"), "passages")
+        _passages(length, repeated), "doc long, mark long, first long, last long, anchor long, whole long"), "passages")
 
     # Equal passages are counted where they are read, so a very common one costs a row per task.
     distinct = stored(passages.groupBy("anchor", "whole").agg(
