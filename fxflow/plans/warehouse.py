@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxflow.operators import decode, summary
+from fxflow.operators import decode, star_schema, summary
 from fxflow.operators import customers as cust_ops
 from fxflow.plans import batch, inputs
 from fxflow.sinks import jdbc
@@ -46,7 +46,7 @@ def star_schema_load(spark: SparkSession, data_dir: str, target_dir: str | None
 
     Customers carry their latest published details (file plus change topic)
     and the home currency of their country; currencies are every code seen in
-    transactions, quotes or the country table; dates span the transaction
+    transactions, quotes or the country table, and one for transactions without any; dates span the transaction
     days.  Keys are hashes of natural keys, so loads are repeatable and no
     step needs a single-task global numbering.  Returns the fact table.
     """
@@ -63,7 +63,7 @@ def star_schema_load(spark: SparkSession, data_dir: str, target_dir: str | None
                             "customer_age", "customer_gender", "home_currency", "updated_at"))
     codes = (tx.select("currency").unionByName(inputs.raw_rates(spark, data_dir).select(
         F.col("to_currency").alias("currency"))).unionByName(cc.select("currency"))
-        .where(F.col("currency").isNotNull()).distinct())
+        .distinct())
     dim_currency = codes.select(_surrogate("currency").alias("currency_key"), F.col("currency").alias("code"),
                                 (F.col("currency") == F.upper(F.trim("currency"))).alias("is_canonical"))
     span = tx.agg(F.min("transaction_date").alias("lo"), F.max("transaction_date").alias("hi"))
@@ -75,7 +75,7 @@ def star_schema_load(spark: SparkSession, data_dir: str, target_dir: str | None
     fact = facts.select(
         "transaction_id",
         F.when(F.col("customer_id").isNotNull(), _surrogate("customer_id")).alias("customer_key"),
-        F.when(F.col("currency").isNotNull(), _surrogate("currency")).alias("currency_key"),
+        _surrogate("currency").alias("currency_key"),
         (F.year("transaction_date") * 10000 + F.month("transaction_date") * 100
          + F.dayofmonth("transaction_date")).alias("date_key"),
         "transaction_type", "amount", "eur_amount",
@@ -85,3 +85,17 @@ def star_schema_load(spark: SparkSession, data_dir: str, target_dir: str | None
     dim_date.write.mode("overwrite").parquet(f"{out}/dim_date")
     fact.write.mode("overwrite").partitionBy("year", "month").parquet(f"{out}/fact_transaction")
     return spark.read.parquet(f"{out}/fact_transaction")
+
+
+def star_schema_facts_check(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load the star schema and compare the written facts of every dimension member with those the files give.
+
+    ``target_dir`` names a schema that is loaded already.  Raises ``star_schema.BrokenSchema`` if a surrogate key is missing
+    or repeated in its dimension; members whose counts differ are rows with ``passed`` false.
+    """
+    if target_dir is None:
+        target_dir = new_run_dir(spark, "star_schema_load")
+        star_schema_load(spark, data_dir, target_dir)
+    tables = {name: spark.read.parquet(f"{target_dir}/{name}") for name in (*star_schema.DIMENSIONS, "fact_transaction")}
+    star_schema.require_unique_keys(tables)
+    return star_schema.member_counts(batch.backfill_facts(spark, data_dir, extra=["currency"]), tables)
