@@ -10,10 +10,13 @@ aggregation on (group, customer).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxflow.functions.values import cents, cents_to_amount, country_key, rounded_total
+from fxflow.operators import conversion
 
 
 def with_periods(facts: DataFrame, date_col: str = "transaction_date") -> DataFrame:
@@ -217,3 +220,23 @@ def amount_histogram(facts: DataFrame) -> DataFrame:
     return (base.groupBy(sign.alias("amount_sign"), low.alias("bucket_low"))
             .agg(F.count(F.lit(1)).alias("transactions"),
                  cents_to_amount(F.sum("_c")).alias("total_eur")))
+
+
+def constant_currency(facts: DataFrame, quotes: DataFrame, base_day: dt.date) -> DataFrame:
+    """EUR totals per month and country group, as they were and at the quotes of ``base_day``.
+
+    ``facts`` carry ``amount`` and ``currency``.  Both totals are over the same rows: those with an amount at either
+    day's quotes; ``left_out`` counts the others.  What is left between two months' constant totals is growth, the rest
+    of the change comes from the rates.
+    """
+    actual = with_periods(facts.where(F.col("transaction_date").isNotNull() & F.col("eur_amount").isNotNull()))
+    then = quotes.where(F.col("effective_date") == F.lit(base_day))
+    both = conversion.reconvert(actual.withColumns({"_actual": F.col("eur_amount"), "transaction_date": F.lit(base_day)}), then)
+    known = F.col("eur_amount").isNotNull()
+    pre = both.groupBy("year", "month", "_key", "country").agg(
+        F.count_if(known).alias("_n"), F.count_if(~known).alias("_out"), F.sum(F.when(known, cents(F.col("_actual")))).alias("_a"),
+        F.sum(cents(F.col("eur_amount"))).alias("_c"))
+    return (pre.groupBy("year", "month", "_key")
+            .agg(F.min("country").alias("country"), F.sum("_n").alias("number_of_transactions"), F.sum("_out").alias("left_out"),
+                 cents_to_amount(F.sum("_a")).alias("total_amount_eur"), cents_to_amount(F.sum("_c")).alias("constant_amount_eur"))
+            .drop("_key"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxflow import schemas
-from fxflow.operators import (conversion, customers as cust_ops, decode, dimensions, distribution,
+from fxflow.operators import (conversion, customers as cust_ops, decode, dimensions, distribution, forecast,
                               quality, rates as rate_ops, summary, topics)
 from fxflow.plans import inputs
 from fxflow.sinks.views import named_view
@@ -320,10 +320,20 @@ def topic_file_reconciliation(spark: SparkSession, data_dir: str,
 
 # ---------------------------------------------------------------- models
 
-def rate_forecast(spark: SparkSession, data_dir: str, horizon: int = 15, window_days: int = 60) -> DataFrame:
+def rate_forecast(spark: SparkSession, data_dir: str, horizon: int = 15, half_life: int = forecast.HALF_LIFE) -> DataFrame:
     """Each currency's quote for the ``horizon`` days after its last quote (linear trend)."""
-    from fxflow.operators.forecast import linear_trend
-    return linear_trend(rate_load(spark, data_dir), horizon, window_days)
+    return forecast.linear_trend(rate_load(spark, data_dir), horizon, half_life)
+
+
+def rate_forecast_accuracy(spark: SparkSession, data_dir: str, cut: dt.date = dt.date(2023, 11, 30)) -> DataFrame:
+    """What the forecast would have said on day ``cut``, beside the quotes that followed."""
+    return forecast.forecast_errors(rate_load(spark, data_dir), cut)
+
+
+def constant_currency_summary(spark: SparkSession, data_dir: str, base_day: dt.date = dt.date(2022, 1, 2)) -> DataFrame:
+    """Monthly EUR totals per country at each day's quotes and at those of ``base_day``."""
+    facts = backfill_facts(spark, data_dir, extra=["amount", "currency"])
+    return summary.constant_currency(facts, rate_load(spark, data_dir), base_day)
 
 
 def transaction_anomalies(spark: SparkSession, data_dir: str, z_threshold: float = 3.0) -> DataFrame:

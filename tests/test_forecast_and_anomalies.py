@@ -5,8 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fxflow.operators.anomalies import score
-from fxflow.operators.forecast import linear_trend
-from fxflow.plans import monitoring
+from fxflow.operators.forecast import forecast_errors, linear_trend, mean_errors
+from fxflow.plans import batch, monitoring
 
 
 def test_forecast_continues_a_line(spark):
@@ -18,6 +18,27 @@ def test_forecast_continues_a_line(spark):
     assert {r.currency: r.fit_points for r in got.collect()} == {"EUR": 90, "USD": 1}
 
 
+def test_held_out_errors(spark):
+    day, schema = dt.date(2023, 1, 1), "to_currency string, effective_date date, rate double"
+    rows = [("EUR", day + dt.timedelta(days=i), 1.0 + 0.01 * i) for i in range(50) if i != 39] + [
+        ("USD", day, 2.0), ("USD", day + dt.timedelta(days=41), 2.5), ("JPY", day + dt.timedelta(days=41), 3.0)]
+    cut = day + dt.timedelta(days=39)
+    errors = forecast_errors(spark.createDataFrame(rows, schema), cut, horizon=5).collect()
+    got = {(r.currency, (r.rate_date - cut).days): (round(r.forecast_rate, 9), round(r.relative_error, 9), round(r.baseline_error, 9))
+           for r in errors}
+    # A line goes on without error; the last quote before the cut, 1.38, falls behind.
+    want = {("EUR", i): (round(1.39 + 0.01 * i, 9), 0.0, round((0.01 + 0.01 * i) / (1.39 + 0.01 * i), 9)) for i in range(1, 6)}
+    assert got == want | {("USD", 2): (2.0, 0.2, 0.2)}
+    later = [(c, d, r if d <= cut else 99.0) for c, d, r in rows]  # later quotes reach no forecast
+    again = forecast_errors(spark.createDataFrame(later, schema), cut, horizon=5).collect()
+    assert {r.forecast_rate for r in again} == {r.forecast_rate for r in errors}
+
+
+def test_forecast_is_not_much_worse_than_the_last_quote(spark, sf001):
+    overall = mean_errors(batch.rate_forecast_accuracy(spark, sf001)).where("currency is null").first()
+    assert overall.days > 100 and overall.relative_error <= 1.5 * overall.baseline_error
+
+
 def test_anomaly_flag_is_never_null(spark):
     day = dt.date(2023, 1, 1)
     rows = [(f"t{i}", "c1", day, "EUR" if i else None, 10.0 + i % 3) for i in range(60)]
