@@ -186,7 +186,8 @@ def write_packages(pages: DataFrame, max_bytes: int = 32 << 20, min_revisit_byte
             .where("n > 1").select("digest", "response"))
     kept = broadcast_if_small(stored(kept, "payload-responses"))
     refers_to = F.when(F.col("response") != F.col("page_id"), F.col("response"))
-    marked = rows.join(kept, "digest", "left").select("page_id", "url", "html", "digest", refers_to.alias("refers_to"))
+    ids = [c.cast("string").alias(name) for name, c in (("page_id", F.col("page_id")), ("refers_to", refers_to))]  # pandas rounds large ones
+    marked = rows.join(kept, "digest", "left").select("url", "html", "digest", *ids)
     folder = new_run_dir(pages.sparkSession, "warc-packages")
     written = marked.mapInPandas(_packages(folder, max_bytes), "package string, records long")
     return stored(written, "warc-manifest")
@@ -214,7 +215,7 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         found.append(parse_record(part[x["offset"] - begin:x["offset"] - begin + x["length"]]))
                         found[-1].pop("payload")
                     first = last + 1
-            rows = pd.DataFrame(found, columns=columns)
+            rows = pd.DataFrame(found, columns=columns, dtype=object)
             yield rows.astype({"page_id": "Int64", "refers_to": "Int64"})
 
 

@@ -29,6 +29,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_keeping_ids(df: DataFrame, run, schema: str, *ids: str) -> DataFrame:
+    """``df.mapInPandas(run, schema)`` in which the columns ``ids`` travel as text.
+
+    pandas holds whole numbers beside missing ones as floating point, which rounds large ids.  ``schema`` leaves these
+    columns out; they come first in the result, with the types they had.
+    """
+    columns = [F.col(c).cast("string").alias(c) if c in ids else F.col(c) for c in df.columns]
+    mapped = df.select(columns).mapInPandas(run, ", ".join([*(f"{c} string" for c in ids), schema]))
+    return mapped.withColumns({c: F.col(c).cast(df.schema[c].dataType) for c in ids})
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table for broadcast if its counted rows allow it; else joins shuffle."""
     return F.broadcast(df) if df.count() <= max_rows else df

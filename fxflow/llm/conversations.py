@@ -135,7 +135,7 @@ def prefix_tree_packs(turns: DataFrame, vocabulary: str, pack_tokens: int = 8192
     conversations = (turns.groupBy(F.col(id_col).alias("conv_id")).agg(ordered.alias("turns"))
                      .withColumn("path", F.array_join(F.transform("turns", step), "")))
     in_tree_order = conversations.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
-    return stored(in_tree_order.select("conv_id", "turns")
+    return stored(in_tree_order.select(F.col("conv_id").cast("string"), "turns")  # pandas rounds large ids beside missing ones
                   .mapInPandas(_packs(vocabulary, pack_tokens, pack_conversations), _PACK), "chat-packs")
 
 
@@ -154,7 +154,8 @@ def _summaries(vocabulary: str):
                 learned.append(unescape(decode(ids[segment["loss_start"]:segment["loss_end"]])))
                 at = segment["parent"]
             learned = "".join(reversed(learned))
-            yield {"conv_id": conversation["conv_id"], "n_turns": len(turns),
+            conv_id = conversation["conv_id"]
+            yield {"conv_id": conv_id and int(conv_id), "n_turns": len(turns),
                    "turns_sha256": hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode("utf-8")).hexdigest(),
                    "loss_chars": len(learned), "loss_sha256": hashlib.sha256(learned.encode("utf-8")).hexdigest(),
                    "formatted_chars": len(text)}
@@ -162,11 +163,13 @@ def _summaries(vocabulary: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                yield pd.DataFrame(list(read(row))).astype({"conv_id": "Int64"})
+                yield pd.DataFrame(list(read(row)), dtype=object).astype({"conv_id": "Int64"})
     return run
 
 
 def conversation_digests(packs: DataFrame, vocabulary: str) -> DataFrame:
     """Read every conversation back from the packs' tokens and return its digest."""
+    as_text = lambda c: F.struct(c["conv_id"].cast("string").alias("conv_id"), c["segment"].alias("segment"))
+    packs = packs.withColumn("conversations", F.transform("conversations", as_text))
     return packs.mapInPandas(_summaries(vocabulary), (
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"))

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxflow.llm.common import table, text_or_empty
+from fxflow.llm.common import map_keeping_ids, table, text_or_empty
 
 _WORD = re.compile("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+")
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -235,8 +235,6 @@ def scan_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     ``share`` of the template, and ``spans`` (``start`` in the text and ``there`` in the template, in ``words``).
     A null text is empty; repeated rows and null ids are kept; other columns are ignored.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = LicenceAutomaton(phrases, templates)
         for batch in batches:
@@ -256,11 +254,11 @@ def scan_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
             found = pd.DataFrame(rows, columns=names, index=batch.index)
             yield batch.join(found.astype({"first_word": "Int64", "last_word": "Int64"}))
 
-    return (docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
-            .mapInPandas(run, f"doc_id {id_type}, n_words long, n_base long, first_word long, last_word long,"
-                              " base_labels string, labels string, score double, passages array<struct<label: string, share: double,"
-                              " spans: array<struct<start: long, there: long, words: long>>>>")
-            .withColumnRenamed("doc_id", id_col))
+    return map_keeping_ids(
+        docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text")), run,
+        "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double,"
+        " passages array<struct<label: string, share: double, spans: array<struct<start: long, there: long, words: long>>>>",
+        "doc_id").withColumnRenamed("doc_id", id_col)
 
 
 def licence_scan(spark, folder: str) -> DataFrame:

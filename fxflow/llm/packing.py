@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxflow.llm.common import stored, table, text_or_empty
+from fxflow.llm.common import map_keeping_ids, stored, table, text_or_empty
 from fxflow.llm.tokens import default_vocabulary, encoder
 
 _RANKED_PARTS = 16
@@ -158,11 +158,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, id_co
     What reaches the driver are counts by length, and what goes back is a plan of
     as many rows as there are different patterns, whatever the number of documents.
     """
-    spark, id_type = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
-    pieces = stored(
-        docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
-        .mapInPandas(_pieces(vocabulary, capacity),
-                     f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"), "document-pieces")
+    spark = docs.sparkSession
+    pieces = stored(map_keeping_ids(
+        docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text")), _pieces(vocabulary, capacity),
+        "piece int, start long, length long, ids_crc32 long", "doc_id"), "document-pieces")
     # Ranks within a length are counted in several parts, so that one common length is no task's burden.
     parted = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_RANKED_PARTS)).cast("int"))
     counts = np.zeros((capacity + 1, _RANKED_PARTS), dtype=np.int64)
@@ -181,10 +180,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, id_co
             yield batch.assign(sequence_id=sequence + rank - first_rank, offset=offset)
 
     nth = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece"))
-    return (parted.withColumn("nth", nth)
-            .mapInPandas(place, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long,"
-                                " sequence_id long, offset long")
-            .withColumnRenamed("doc_id", id_col))
+    return map_keeping_ids(
+        parted.withColumn("nth", nth), place, "piece int, start long, length long, ids_crc32 long, sequence_id long, offset long",
+        "doc_id").withColumnRenamed("doc_id", id_col)
 
 
 def packed_documents(spark, folder: str) -> DataFrame:

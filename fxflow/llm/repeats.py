@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxflow.llm.bitmaps import bitmap, marked
-from fxflow.llm.common import broadcast_if_small, stored, table, text_or_empty
+from fxflow.llm.common import broadcast_if_small, map_keeping_ids, stored, table, text_or_empty
 from fxflow.llm.frequent_items import counted
 from fxflow.llm.suffixes import repeated_starts
 
@@ -244,11 +244,10 @@ def removal_digests(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
             found = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"], index=batch.index)
             yield batch[["id"]].join(found)
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    return (_with_spans(docs.select(id_col, text_col), id_col, text_col, length)
-            .select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"), F.col("__spans").alias("spans"))
-            .mapInPandas(digest, f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-            .withColumnRenamed("id", id_col))
+    texts = _with_spans(docs.select(id_col, text_col), id_col, text_col, length).select(
+        F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"), F.col("__spans").alias("spans"))
+    return map_keeping_ids(texts, digest, "n_bytes long, n_removed long, n_spans long, kept_sha256 string",
+                           "id").withColumnRenamed("id", id_col)
 
 
 def without_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
