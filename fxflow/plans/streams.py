@@ -18,7 +18,7 @@ from fxflow import schemas
 from fxflow.functions.values import cents
 from fxflow.operators import conversion, summary
 from fxflow.plans import inputs
-from fxflow.streaming import archive, history, ingest, stateful
+from fxflow.streaming import activity, archive, history, ingest, stateful
 from fxflow.streaming.source import TopicSource
 from fxflow.workspace import new_run_dir
 
@@ -85,6 +85,15 @@ def customer_history_merge(spark: SparkSession, data_dir: str, source: TopicSour
     return history.customer_versions(spark, f"{run}/history")
 
 
+def customer_activity_sessions(spark: SparkSession, data_dir: str, source: TopicSource | None = None,
+                               run_dir: str | None = None, gap: dt.timedelta = activity.GAP) -> DataFrame:
+    """Group each customer's transaction messages into sessions, with their number and EUR total."""
+    run = run_dir or new_run_dir(spark, "customer_activity_sessions")
+    activity.start_sessions(spark, source or topic_source(data_dir), inputs.customers(spark, data_dir),
+                            inputs.quotes(spark, data_dir), f"{run}/sessions", f"{run}/checkpoint", gap).awaitTermination()
+    return activity.stored_sessions(spark, f"{run}/sessions", gap)
+
+
 def monthly_summary_stream(spark: SparkSession, data_dir: str, source: TopicSource | None = None,
                            run_dir: str | None = None) -> DataFrame:
     run = run_dir or new_run_dir(spark, "monthly_summary_stream")

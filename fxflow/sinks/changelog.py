@@ -31,11 +31,21 @@ def _write(df: DataFrame, whole: Column, batch_id: int, path: str) -> None:
 
 def write_batch(df: DataFrame, batch_id: int, path: str, keys: list[str], snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Store the rows of all keys that batch ``batch_id`` changed."""
-    _write(df, F.lit(False), batch_id, path)
-    if batch_id % snapshot_every == snapshot_every - 1:
+    write_changes(df, batch_id, path)
+    if is_due(batch_id, snapshot_every):
         write_whole(current(df.sparkSession, path, keys, batch_id), batch_id, path)
 
 
+def write_changes(df: DataFrame, batch_id: int, path: str) -> None:
+    """Store the rows of batch ``batch_id`` and nothing else."""
+    _write(df, F.lit(False), batch_id, path)
+
+
+def is_due(batch_id: int, snapshot_every: int) -> bool:
+    """Whether the whole table is to be stored with this batch."""
+    return batch_id % snapshot_every == snapshot_every - 1
+
+
 def write_whole(df: DataFrame, batch_id: int, path: str) -> None:
     """Store the whole table as of batch ``batch_id``; later reads begin there."""
     _write(df, F.lit(True), batch_id, path)
@@ -52,8 +62,8 @@ def _rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{path}/rows")
 
 
-def current(spark: SparkSession, path: str, keys: list[str], up_to: int | None = None) -> DataFrame:
-    """Latest rows per key (null keys compare equal); ``up_to`` limits batch ids."""
+def recent(spark: SparkSession, path: str, up_to: int | None = None) -> DataFrame:
+    """The whole table as last stored and the rows of every later batch; ``up_to`` limits batch ids."""
     log = _rows(spark, path)
     if up_to is not None:
         log = log.where(F.col(BATCH) <= up_to)
@@ -61,5 +71,10 @@ def current(spark: SparkSession, path: str, keys: list[str], up_to: int | None =
     changed = log.where(~F.col(WHOLE))
     if snapshot is not None:
         changed = changed.where(F.col(BATCH) > snapshot).unionByName(log.where(F.col(WHOLE) & (F.col(BATCH) == snapshot)))
+    return changed.drop(WHOLE)
+
+
+def current(spark: SparkSession, path: str, keys: list[str], up_to: int | None = None) -> DataFrame:
+    """Latest rows per key (null keys compare equal); ``up_to`` limits batch ids."""
     latest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return changed.withColumn("_rank", F.rank().over(latest)).where("_rank = 1").drop("_rank", WHOLE, BATCH)
+    return recent(spark, path, up_to).withColumn("_rank", F.rank().over(latest)).where("_rank = 1").drop("_rank", BATCH)
