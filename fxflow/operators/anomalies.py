@@ -10,9 +10,10 @@ adaptive skew handling, or broadcasts when the profile is proven small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxflow.functions.values import cents, cents_to_amount
 from fxflow.operators.joins import bounded_broadcast
 
 
@@ -36,3 +37,23 @@ def score(facts_with_currency: DataFrame, z_threshold: float = 3.0, rare_share:
     return j.select("transaction_id", "customer_id", "transaction_date", "currency", "eur_amount",
                     "history", z.alias("size_z"), share.alias("currency_share"), sc.alias("anomaly_score"),
                     (F.coalesce(F.abs(z) > z_threshold, F.lit(False)) | rare).alias("is_anomaly"))
+
+
+def pass_through(facts_with_type: DataFrame, minimum: int = 100, days: int = 7, tolerance_pct: int = 10) -> DataFrame:
+    """Customers' days whose incoming money left again within ``days`` in nearly the same amount.
+
+    Facts are first summed per customer and day, so the window holds at most one row a day.  All comparisons are of
+    whole cents.
+    """
+    moved = facts_with_type.where((F.col("eur_amount") > 0) & F.col("transaction_type").isin("in", "out"))
+
+    def total(kind: str):
+        return F.coalesce(F.sum(F.when(F.col("transaction_type") == kind, cents(F.col("eur_amount")))), F.lit(0).cast("decimal(38,0)"))
+
+    daily = (moved.groupBy("customer_id", "transaction_date", F.unix_date("transaction_date").alias("_day"))
+             .agg(total("in").alias("_in"), total("out").alias("_out")))
+    ahead = Window.partitionBy("customer_id").orderBy("_day").rangeBetween(0, days - 1)
+    near = (F.col("_sent") * 100).between(F.col("_in") * (100 - tolerance_pct), F.col("_in") * (100 + tolerance_pct))
+    return (daily.withColumn("_sent", F.sum("_out").over(ahead)).where((F.col("_in") >= minimum * 100) & near)
+            .select("customer_id", F.col("transaction_date").alias("received_date"), cents_to_amount(F.col("_in")).alias("received_eur"),
+                    cents_to_amount(F.col("_sent")).alias("sent_eur")))

@@ -40,6 +40,13 @@ def parsed_records(records: DataFrame) -> DataFrame:
         F.coalesce(F.col(RAW), F.substring(line, F.lit(1), F.length(line) - 1)).alias("raw"), reason.alias("reason"))
 
 
+def by_id(transactions: DataFrame) -> DataFrame:
+    """For each transaction id a ``row``, and whether all its rows are the ``same``."""
+    row = F.struct(*_COLUMNS)
+    return (transactions.groupBy("transaction_id").agg(F.min(row).alias("row"), F.max(row).alias("last"))
+            .select("transaction_id", "row", F.col("row").eqNullSafe(F.col("last")).alias("same")))
+
+
 def load_transactions(spark: SparkSession, files: str, target: str) -> None:
     """Load CSV ``files`` into ``target/transactions`` and ``target/quarantine``, replacing what was there.
 
@@ -50,11 +57,9 @@ def load_transactions(spark: SparkSession, files: str, target: str) -> None:
     parsed_records(read_csv_records(spark, files, _COLUMNS)).write.mode("overwrite").parquet(staged)
     records = spark.read.parquet(staged)
     good = records.where("reason is null")
-    row = F.struct(*_COLUMNS)
-    ids = good.groupBy("transaction_id").agg(F.min(row).alias("row"), F.max(row).alias("last"))
-    same = F.col("row").eqNullSafe(F.col("last"))
-    ids.where(same).select("row.*").write.mode("overwrite").parquet(f"{target}/transactions")
-    conflicts = good.join(ids.where(~same).select("transaction_id"), "transaction_id", "left_semi")
+    ids = by_id(good)
+    ids.where("same").select("row.*").write.mode("overwrite").parquet(f"{target}/transactions")
+    conflicts = good.join(ids.where("not same").select("transaction_id"), "transaction_id", "left_semi")
     (records.where("reason is not null").select("raw", "reason")
      .unionByName(conflicts.select("raw", F.lit("conflicting_id").alias("reason")))
      .write.mode("overwrite").parquet(f"{target}/quarantine"))

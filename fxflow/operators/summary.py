@@ -191,6 +191,42 @@ def new_vs_returning(facts: DataFrame) -> DataFrame:
                     (F.col("active_customers") - F.col("new_customers")).alias("returning_customers")))
 
 
+def rolling_active(facts: DataFrame) -> DataFrame:
+    """Distinct customers of the trailing 30 and 7 days, per day and country group, where the 30 days have any.
+
+    A customer's days are never copied into the windows they belong to.  Each active day starts a stretch that ends
+    after the window or at the customer's next active day; the day's count is the number of stretches begun less those
+    ended, so only changes per group and day leave the tasks.
+    """
+    active = (facts.where(F.col("transaction_date").isNotNull() & F.col("customer_id").isNotNull())
+              .select("customer_id", "country", F.col("transaction_date").alias("_day")).distinct()
+              .withColumn("_key", country_key(F.col("country"))))
+    following = F.lead("_day").over(Window.partitionBy("_key", "customer_id").orderBy("_day"))
+
+    def change(day: Column, month: int, week: int) -> Column:
+        return F.struct(day.alias("_day"), F.lit(month).alias("_month"), F.lit(week).alias("_week"))
+
+    def end(days: int) -> Column:
+        return F.least(F.date_add("_day", days), "_next")
+
+    stretches = active.withColumn("_next", following).select(
+        "_key", "country", F.inline(F.array(change(F.col("_day"), 1, 1), change(end(30), -1, 0), change(end(7), 0, -1))))
+    sums = [F.sum(c).alias(c) for c in ("_month", "_week")]
+    begun = F.max(F.col("_month") + F.col("_week") == 2).alias("_active")
+    changes = (stretches.groupBy("_key", "country", "_day").agg(*sums, begun)
+               .groupBy("_key", "_day").agg(F.min("country").alias("_label"), *sums, F.max("_active").alias("_active")).persist())
+    last = changes.where("_active").agg(F.max("_day")).first()[0]
+
+    group = Window.partitionBy("_key")
+    by_day = group.orderBy("_day")
+    counts = changes.select(
+        "_day", F.lead("_day").over(by_day).alias("_next"), F.min("_label").over(group).alias("country"),
+        F.sum("_month").over(by_day).alias("active_30_days"), F.sum("_week").over(by_day).alias("active_7_days"))
+    days = F.sequence("_day", F.least(F.date_sub("_next", 1), F.lit(last).cast("date")))
+    return (counts.where((F.col("active_30_days") > 0) & (F.col("_day") <= F.lit(last).cast("date")))
+            .select(F.explode(days).alias("activity_date"), "country", "active_30_days", "active_7_days"))
+
+
 def cohorts(facts: DataFrame) -> DataFrame:
     active = (facts.where(F.col("transaction_date").isNotNull() & F.col("customer_id").isNotNull())
               .select("customer_id",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fxflow import schemas
 from fxflow.operators import (conversion, customers as cust_ops, decode, dimensions, distribution, forecast,
-                              quality, rates as rate_ops, summary, topics)
+                              quality, rates as rate_ops, statements, summary, topics)
 from fxflow.plans import inputs
 from fxflow.sinks.views import named_view
 
@@ -153,6 +153,11 @@ def new_vs_returning_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.new_vs_returning(backfill_facts(spark, data_dir))
 
 
+def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers of the trailing 30 and 7 days, for every day and country."""
+    return summary.rolling_active(backfill_facts(spark, data_dir))
+
+
 def monthly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.cohorts(backfill_facts(spark, data_dir))
 
@@ -209,6 +214,11 @@ def customers_without_transactions(spark: SparkSession, data_dir: str) -> DataFr
                                                   inputs.transactions(spark, data_dir))
 
 
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening balance, money in and out and closing balance per customer, currency and month."""
+    return statements.account_statements(inputs.transactions(spark, data_dir), rate_load(spark, data_dir))
+
+
 def currency_net_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.currency_net_position(inputs.transactions(spark, data_dir))
 
@@ -340,3 +350,9 @@ def transaction_anomalies(spark: SparkSession, data_dir: str, z_threshold: float
     """Converted transactions scored against their customer's usual size and currencies."""
     from fxflow.operators.anomalies import score
     return score(backfill_facts(spark, data_dir, extra=["currency"]), z_threshold)
+
+
+def pass_through_accounts(spark: SparkSession, data_dir: str, minimum: int = 100) -> DataFrame:
+    """Customers whose incoming money, at least ``minimum`` EUR a day, leaves again within a week."""
+    from fxflow.operators.anomalies import pass_through
+    return pass_through(backfill_facts(spark, data_dir, extra=["transaction_type"]), minimum)

@@ -139,3 +139,54 @@ SELECT transaction_id, count(*) AS row_count,
        min(amount) AS min_amount, max(amount) AS max_amount
 FROM account_transactions GROUP BY transaction_id HAVING count(*) >= 2
 """
+
+ROLLING_ACTIVE_CUSTOMERS_SQL = f"""
+WITH f AS ({EUR_FACTS_SQL}),
+active AS (SELECT DISTINCT lower(rtrim(country)) AS k, customer_id, transaction_date FROM f),
+labels AS (SELECT lower(rtrim(country)) AS k, min(country) AS country FROM f GROUP BY 1),
+days AS (SELECT CAST(unnest(generate_series(min(transaction_date), max(transaction_date), INTERVAL 1 DAY)) AS DATE) AS day FROM f)
+SELECT day, country, count(DISTINCT customer_id), count(DISTINCT customer_id) FILTER (WHERE transaction_date > day - 7)
+FROM days JOIN active ON transaction_date BETWEEN day - 29 AND day JOIN labels ON labels.k IS NOT DISTINCT FROM active.k
+GROUP BY day, labels.k, country
+"""
+
+PASS_THROUGH_ACCOUNTS_SQL = f"""
+WITH f AS ({EUR_FACTS_SQL.replace("c.country,", "t.transaction_type,")}),
+c AS (SELECT customer_id, transaction_date, transaction_type, CAST(floor(eur_amount * 100 + 0.5) AS HUGEINT) AS cents
+      FROM f WHERE eur_amount > 0),
+received AS (SELECT customer_id, transaction_date, sum(cents) AS cents FROM c WHERE transaction_type = 'in' GROUP BY ALL),
+both_ways AS (
+  SELECT r.customer_id, r.transaction_date, r.cents AS received, sum(s.cents) AS sent
+  FROM received r JOIN c s ON s.customer_id = r.customer_id AND s.transaction_type = 'out'
+    AND s.transaction_date BETWEEN r.transaction_date AND r.transaction_date + 6
+  GROUP BY ALL)
+SELECT customer_id, transaction_date, received / 100, sent / 100 FROM both_ways
+WHERE received >= 10000 AND sent * 10 BETWEEN received * 9 AND received * 11
+"""
+
+ACCOUNT_STATEMENTS_SQL = f"""
+WITH q AS ({RATE_LOAD_SQL}),
+t AS (SELECT * FROM (SELECT DISTINCT * FROM account_transactions) QUALIFY count(*) OVER (PARTITION BY transaction_id) = 1),
+m AS (
+  SELECT customer_id, currency, last_day(transaction_date) AS month_end,
+         coalesce(sum(amount) FILTER (WHERE transaction_type = 'in'), 0) AS amount_in,
+         coalesce(sum(amount) FILTER (WHERE transaction_type = 'out'), 0) AS amount_out
+  FROM t WHERE customer_id IS NOT NULL AND amount IS NOT NULL AND transaction_date IS NOT NULL AND transaction_type IN ('in', 'out')
+  GROUP BY ALL),
+b AS (SELECT *, sum(amount_in - amount_out) OVER (PARTITION BY customer_id, currency ORDER BY month_end) AS closing FROM m)
+SELECT customer_id, currency, year(month_end), month(month_end), closing - amount_in + amount_out, amount_in, amount_out, closing,
+       CASE WHEN currency = 'EUR' THEN CAST(closing AS DOUBLE)
+            WHEN currency = 'GBP' THEN CAST(closing AS DOUBLE) * CAST(e.rate AS DOUBLE)
+            ELSE CAST(closing AS DOUBLE) / CAST(nullif(s.rate, 0) AS DOUBLE) * CAST(e.rate AS DOUBLE) END
+FROM b ASOF LEFT JOIN (SELECT 1 AS one, * FROM q WHERE to_currency = 'EUR') e ON e.one = 1 AND b.month_end >= e.effective_date
+ASOF LEFT JOIN q s ON s.to_currency = b.currency AND b.month_end >= s.effective_date
+"""
+
+CUSTOMER_ACTIVITY_SESSIONS_SQL = """
+WITH gaps AS (
+  SELECT *, coalesce(published_at - lag(published_at) OVER w >= INTERVAL 7 DAY, true) AS begins
+  FROM activity WINDOW w AS (PARTITION BY customer_id ORDER BY published_at)),
+numbered AS (SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY customer_id ORDER BY published_at) AS session FROM gaps)
+SELECT customer_id, min(published_at), max(published_at), count(*), sum(floor(eur_amount * 100 + 0.5)) / 100
+FROM numbered GROUP BY customer_id, session
+"""

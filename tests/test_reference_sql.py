@@ -21,6 +21,9 @@ CASES = [
     (batch.monthly_rate_stats, R.MONTHLY_RATE_STATS_SQL),
     (batch.unconverted_transactions, R.UNCONVERTED_TRANSACTIONS_SQL),
     (batch.repeated_transaction_ids, R.REPEATED_TRANSACTION_IDS_SQL),
+    (batch.rolling_active_customers, R.ROLLING_ACTIVE_CUSTOMERS_SQL),
+    (batch.pass_through_accounts, R.PASS_THROUGH_ACCOUNTS_SQL),
+    (batch.account_statements, R.ACCOUNT_STATEMENTS_SQL),
 ]
 
 
