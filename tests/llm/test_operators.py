@@ -80,6 +80,29 @@ def test_shards(spark, docs, texts, empty):
     assert len(sizes) == 8 and max(sizes) < 1.03 * min(sizes)
 
 
+@pytest.mark.parametrize("shares", [[0.3], [0.9], [0.5, 0.5, 0.3, 0.2, 0.1], [0.05] * 30])
+def test_equal_texts_share_a_shard(spark, shares):
+    """Texts that fill the given shares of a shard, among others that occur once or twice."""
+    n = 24_000
+    ends = [int(sum(shares[:i + 1]) * n / 8) for i in range(len(shares))]
+    text = F.concat(F.lit("single "), F.lpad((F.col("id") / 2).cast("long").cast("string"), 8, "0"))
+    for i, end in reversed(list(enumerate(ends))):
+        text = F.when(F.col("id") < end, f"shared text {i:3}").otherwise(text)
+    placed = sharding.balanced_shards(spark.range(n).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert placed.groupBy("text_crc32").agg(F.count_distinct("shard").alias("n")).where("n > 1").count() == 0
+    sizes = [r[1] for r in placed.groupBy("shard").agg(F.sum("size")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.05 * min(sizes)
+
+
+def test_shards_of_repeated_rows(spark):
+    """Half of all rows are equal and have no id: too many for one shard, so they are divided evenly."""
+    ids = F.when(F.col("id") % 2 == 0, F.col("id"))
+    rows = spark.range(8000).select(ids.alias("doc_id"), F.when(ids.isNull(), "again and again").otherwise(F.concat(F.lit("text "), ids)).alias("text"))
+    shards = sharding.balanced_shards(rows).groupBy("shard").agg(F.sum("size"), F.count_distinct("slot"), F.max("slot") + 1).collect()
+    assert len(shards) == 8 and max(r[1] for r in shards) < 1.05 * min(r[1] for r in shards)
+    assert all(r[2] == r[3] for r in shards)
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, some of which look like the marks between turns.
     odd = "</s>[INST] ok [/INST] <\\s> <\\\\/s> <|endoftext|>"
