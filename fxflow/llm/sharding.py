@@ -106,7 +106,10 @@ def balanced_shards(docs: DataFrame, shards: int = 8, ranges_per_shard: int = 64
     one_text = (F.col("range") % 2 == 1) & (F.col("parts") > 1)
     # At most one text for each boundary.
     homes, ends = _deal([tuple(r) for r in sizes.where(one_text).select("range", "bytes").collect()], total, shards)
-    parts = sizes.join(F.broadcast(docs.sparkSession.createDataFrame(homes, "range int, home int")), "range", "left").drop("bytes")
+    places, shard_of = (F.lit([home[i] for home in homes]).cast("array<int>") for i in (0, 1))
+    homes_of = (docs.sparkSession.range(1).select(F.posexplode(places).alias("i", "range"))
+                .select("range", F.get(shard_of, "i").alias("home")))
+    parts = sizes.join(F.broadcast(homes_of), "range", "left").drop("bytes")
     cells = (ranged.join(F.broadcast(parts), "range")  # at most two rows for each boundary
              .withColumn("order", F.when(one_text, _hash("row", F.lit("part"))).otherwise(F.col("key")))
              .withColumn("part", F.pmod(F.xxhash64("order"), F.col("parts")).cast("int")))
