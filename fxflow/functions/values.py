@@ -34,6 +34,11 @@ def country_key(country: Column) -> Column:
     return F.lower(F.rtrim(country))
 
 
+def age_band(age: Column) -> Column:
+    """The decade an age lies in, by its first year; null for ages outside 0 to 120."""
+    return F.when(age.between(0, 120), (F.floor(age / 10) * 10).cast("int"))
+
+
 def normalized_label(country: Column) -> Column:
     """Label trimmed at both ends and lower-cased, for audits and mappings."""
     return F.lower(F.trim(country))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxflow import schemas
+from fxflow.functions.values import age_band
 from fxflow.operators import (conversion, customers as cust_ops, decode, dimensions, distribution, forecast,
                               quality, rates as rate_ops, statements, summary, topics)
 from fxflow.plans import inputs
@@ -176,8 +177,7 @@ def monthly_median_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = conversion.convert(inputs.transactions(spark, data_dir), inputs.customers(spark, data_dir),
                                inputs.quotes(spark, data_dir), details=("customer_age", "customer_gender"))
-    band = F.when(F.col("customer_age").between(0, 120), (F.floor(F.col("customer_age") / 10) * 10).cast("int"))
-    return (facts.groupBy(band.alias("age_band"), "customer_gender")
+    return (facts.groupBy(age_band(F.col("customer_age")).alias("age_band"), "customer_gender")
             .agg(*summary.measures()))
 
 
