@@ -190,3 +190,86 @@ numbered AS (SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY customer_
 SELECT customer_id, min(published_at), max(published_at), count(*), sum(floor(eur_amount * 100 + 0.5)) / 100
 FROM numbered GROUP BY customer_id, session
 """
+
+RATE_SERIES_SQL = f"""
+WITH q AS ({RATE_LOAD_SQL})
+SELECT s.to_currency, s.effective_date, d.effective_date - s.effective_date, d.effective_date, s.rate, d.rate,
+       round_even((CAST(s.rate AS DOUBLE) - CAST(d.rate AS DOUBLE)) / nullif(CAST(s.rate AS DOUBLE), 0), 5)
+FROM q s JOIN q d ON d.to_currency = s.to_currency AND d.effective_date BETWEEN s.effective_date AND s.effective_date + 15
+WHERE s.effective_date = DATE '2023-03-01'
+"""
+
+ROLLING_RATE_VOLATILITY_SQL = f"""
+WITH q AS ({RATE_LOAD_SQL}),
+r AS (SELECT a.to_currency, a.effective_date, ln(CAST(a.rate AS DOUBLE) / CAST(b.rate AS DOUBLE)) AS change
+      FROM q a JOIN q b ON b.to_currency = a.to_currency AND b.effective_date = a.effective_date - 1 WHERE a.rate > 0 AND b.rate > 0)
+SELECT q.to_currency, q.effective_date, count(change), stddev_samp(change)
+FROM q LEFT JOIN r ON r.to_currency = q.to_currency AND r.effective_date BETWEEN q.effective_date - 29 AND q.effective_date
+GROUP BY q.to_currency, q.effective_date
+"""
+
+CROSS_RATES_SQL = f"""
+WITH q AS ({RATE_LOAD_SQL}),
+g AS (SELECT to_currency, effective_date, rate FROM q UNION ALL SELECT DISTINCT 'GBP', effective_date, 1 FROM q)
+SELECT a.effective_date, a.to_currency, b.to_currency, CAST(b.rate AS DOUBLE) / nullif(CAST(a.rate AS DOUBLE), 0)
+FROM g a JOIN g b ON a.effective_date = b.effective_date AND a.to_currency <> b.to_currency
+"""
+
+RATE_GAP_FILL_SQL = f"""
+WITH q AS ({RATE_LOAD_SQL}),
+d AS (SELECT to_currency, CAST(unnest(generate_series(min(effective_date), max(effective_date), INTERVAL 1 DAY)) AS DATE) AS day
+      FROM q GROUP BY to_currency)
+SELECT d.to_currency, d.day, q.rate, q.effective_date, d.day - q.effective_date
+FROM d ASOF JOIN q ON q.to_currency = d.to_currency AND d.day >= q.effective_date
+"""
+
+RATE_CANDIDATES_SQL = """
+SELECT * FROM exchange_rates WHERE from_currency = 'GBP' AND effective_date IS NOT NULL AND rate IS NOT NULL AND rate <> 1
+"""
+
+MISSING_RATE_DAYS_SQL = f"""
+WITH q AS ({RATE_LOAD_SQL}), c AS ({RATE_CANDIDATES_SQL}),
+d AS (SELECT CAST(unnest(generate_series(min(effective_date), max(effective_date), INTERVAL 1 DAY)) AS DATE) AS day FROM q)
+SELECT u.to_currency, day, CASE WHEN EXISTS (FROM c WHERE c.to_currency = u.to_currency AND c.effective_date = day)
+                                THEN 'conflict' ELSE 'missing' END
+FROM (SELECT DISTINCT to_currency FROM q) u CROSS JOIN d
+WHERE NOT EXISTS (FROM q WHERE q.to_currency = u.to_currency AND q.effective_date = day)
+"""
+
+RATE_CONFLICTS_SQL = f"""
+SELECT to_currency, effective_date, count(DISTINCT rate), count(*), min(rate), max(rate), list_sort(list(DISTINCT exchange_rate_id))
+FROM ({RATE_CANDIDATES_SQL}) GROUP BY to_currency, effective_date HAVING count(DISTINCT rate) > 1
+"""
+
+RATE_JUMP_ALERTS_SQL = f"""
+WITH q AS (SELECT to_currency, effective_date, CAST(rate AS DOUBLE) AS rate FROM ({RATE_LOAD_SQL}))
+SELECT a.to_currency, a.effective_date, b.rate, a.rate, (a.rate - b.rate) / b.rate
+FROM q a JOIN q b ON b.to_currency = a.to_currency AND b.effective_date = a.effective_date - 1
+WHERE b.rate <> 0 AND abs((a.rate - b.rate) / b.rate) > 0.02
+"""
+
+MONTHLY_GROWTH_SQL = f"""
+WITH m AS (SELECT *, lower(rtrim(country)) AS k, year * 12 + month AS n FROM ({MONTHLY_COUNTRY_SUMMARY_SQL}))
+SELECT a.year, a.month, a.country, a.total_amount_eur, b.total_amount_eur, a.number_of_transactions, b.number_of_transactions,
+       (a.total_amount_eur - b.total_amount_eur) / nullif(b.total_amount_eur, 0)
+FROM m a LEFT JOIN m b ON b.k IS NOT DISTINCT FROM a.k AND b.n = a.n - 1
+"""
+
+YTD_COUNTRY_TOTALS_SQL = f"""
+WITH m AS (SELECT *, lower(rtrim(country)) AS k FROM ({MONTHLY_COUNTRY_SUMMARY_SQL}))
+SELECT a.year, a.month, a.country, sum(b.number_of_transactions), sum(b.total_amount_eur)
+FROM m a JOIN m b ON b.k IS NOT DISTINCT FROM a.k AND b.year = a.year AND b.month <= a.month
+GROUP BY a.year, a.month, a.country, a.k
+"""
+
+AMOUNT_HISTOGRAM_SQL = f"""
+WITH c AS (SELECT CAST(floor(eur_amount * 100 + 0.5) AS HUGEINT) AS cents FROM ({EUR_FACTS_SQL}) WHERE eur_amount IS NOT NULL)
+SELECT CASE WHEN cents < 0 THEN 'negative' WHEN cents = 0 THEN 'zero' ELSE 'positive' END AS amount_sign,
+       CASE WHEN cents = 0 THEN 0 ELSE 10.0 ** (length(CAST(abs(cents) AS VARCHAR)) - 3) END AS bucket_low, count(*), sum(cents) / 100
+FROM c GROUP BY ALL
+"""
+
+CUSTOMER_DEMOGRAPHICS_SQL = f"""
+SELECT min(country), customer_gender, count(*), min(customer_age), max(customer_age), avg(customer_age)
+FROM ({CUSTOMER_LOAD_SQL}) GROUP BY lower(rtrim(country)), customer_gender
+"""

@@ -24,6 +24,17 @@ CASES = [
     (batch.rolling_active_customers, R.ROLLING_ACTIVE_CUSTOMERS_SQL),
     (batch.pass_through_accounts, R.PASS_THROUGH_ACCOUNTS_SQL),
     (batch.account_statements, R.ACCOUNT_STATEMENTS_SQL),
+    (batch.rate_series_15d, R.RATE_SERIES_SQL),
+    (batch.rolling_rate_volatility, R.ROLLING_RATE_VOLATILITY_SQL),
+    (batch.cross_rates, R.CROSS_RATES_SQL),
+    (batch.rate_gap_fill, R.RATE_GAP_FILL_SQL),
+    (batch.missing_rate_days, R.MISSING_RATE_DAYS_SQL),
+    (batch.rate_conflicts, R.RATE_CONFLICTS_SQL),
+    (batch.rate_jump_alerts, R.RATE_JUMP_ALERTS_SQL),
+    (batch.monthly_growth, R.MONTHLY_GROWTH_SQL),
+    (batch.ytd_country_totals, R.YTD_COUNTRY_TOTALS_SQL),
+    (batch.amount_histogram, R.AMOUNT_HISTOGRAM_SQL),
+    (batch.customer_demographics, R.CUSTOMER_DEMOGRAPHICS_SQL),
 ]
 
 
