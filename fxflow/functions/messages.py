@@ -133,7 +133,9 @@ def wrap_message(line: Column) -> Column:
 
 
 def plain_decimal_text(d: Column) -> Column:
-    """Decimal as text without trailing zeros or a then-trailing point."""
-    s = d.cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(s, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    return F.when(s.contains("."), trimmed).otherwise(s)
+    """Decimal as text without an exponent, trailing zeros or a then-trailing point."""
+    # Casts may write small numbers with an exponent, but not when 1 is added.
+    one_more = (F.abs(d) + 1).cast("string")
+    fraction = F.concat(F.when(d < 0, "-0").otherwise("0"), F.substring(one_more, F.lit(2), F.length(one_more)))
+    s = F.when(F.abs(d) < 1, fraction).otherwise(d.cast("string"))
+    return F.regexp_replace(F.regexp_replace(s, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")

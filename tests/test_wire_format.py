@@ -100,3 +100,16 @@ def test_control_characters_are_written_by_code(spark):
     line = 'a\tb\bc\fd\\t"\n'  # made up: one of each character that has a short escape
     row = spark.createDataFrame([(line,)], "line string").select(messages.wrap_message(F.col("line")).alias("v")).first()
     assert bytes(row.v).decode() == '"a\\u0009b\\u0008c\\u000Cd\\\\t\\"\\n"'
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_decimal_text_without_exponents(spark, ansi):
+    values = ["0", "0.00000001", "-0.00000120", "1.5", "1200", "-9999999999.99999999", None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        text = rows.select("i", messages.plain_decimal_text(F.col("v").cast("decimal(18,8)")).alias("t")).orderBy("i").collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert [r.t for r in text] == ["0", "0.00000001", "-0.0000012", "1.5", "1200", "-9999999999.99999999", None]
