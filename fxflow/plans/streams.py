@@ -22,11 +22,12 @@ from fxflow.streaming import activity, archive, history, ingest, stateful
 from fxflow.streaming.source import TopicSource
 from fxflow.workspace import new_run_dir
 
-TOPIC_FILES = "topic_messages.parquet"
+# A pattern, since streams read a plain path only if it is a folder; this one matches a single file and a folder of files.
+TOPIC_FILES = "{topic_messages.parquet}"
 
 
 def topic_source(data_dir: str, **options) -> TopicSource:
-    return TopicSource(data_dir, file_glob=TOPIC_FILES, options=options)
+    return TopicSource(f"{data_dir}/{TOPIC_FILES}", options=options)
 
 
 def transactions_in_eur(spark: SparkSession, data_dir: str, source: TopicSource | None = None,

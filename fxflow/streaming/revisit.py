@@ -27,6 +27,7 @@ from fxflow.streaming import ingest
 from fxflow.streaming.source import TopicSource
 
 ORDER = ["published_at", "topic_partition", "message_offset"]
+_FACTS = "transaction_id string, customer_id string, country string, eur_amount double, transaction_date date"
 
 
 def latest_quotes(quote_log: DataFrame) -> DataFrame:
@@ -39,6 +40,8 @@ def start(spark: SparkSession, source: TopicSource, customers: DataFrame, run_di
           trigger: str | None = None, base: str = "GBP") -> StreamingQuery:
     tx_path, quote_path, facts_path = f"{run_dir}/transactions", f"{run_dir}/quotes", f"{run_dir}/facts"
     msgs = source.stream(spark, [schemas.TRANSACTIONS_TOPIC, schemas.RATES_TOPIC])
+    # The table can be read before any fact is there; appending nothing keeps those of earlier runs.
+    spark.createDataFrame([], _FACTS).write.mode("append").partitionBy("transaction_date").parquet(facts_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -67,5 +70,4 @@ def start(spark: SparkSession, source: TopicSource, customers: DataFrame, run_di
 
 
 def facts(spark: SparkSession, run_dir: str) -> DataFrame:
-    schema = "transaction_id string, customer_id string, country string, eur_amount double, transaction_date date"
-    return spark.read.schema(schema).parquet(f"{run_dir}/facts").select(*conversion.FACT_COLUMNS)
+    return spark.read.schema(_FACTS).parquet(f"{run_dir}/facts").select(*conversion.FACT_COLUMNS)

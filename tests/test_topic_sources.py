@@ -1,5 +1,6 @@
 """Streams over topics that are empty or have other names. All rows are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,11 +27,26 @@ def tables(spark, tmp_path_factory):
 @pytest.mark.parametrize("job, rows", [
     (streams.transactions_in_eur, 0), (streams.rate_ingest, 0), (streams.rate_upsert, 0), (streams.customer_change_ingest, 1),
     (streams.customer_history_merge, 1), (streams.monthly_summary_stream, 0), (streams.daily_totals_stream, 0),
-    (streams.message_dedup_stream, 0)])
+    (streams.message_dedup_stream, 0), (streams.transactions_in_eur_streamed_rates, 0)])
 def test_empty_topic(spark, tables, tmp_path, job, rows):
     assert job(spark, tables, TopicSource(f"{tables}/topic_messages.parquet"), str(tmp_path)).count() == rows
 
 
+@pytest.mark.parametrize("whole", [True, False])
+def test_topic_stored_as_file_or_folder(spark, tables, tmp_path, whole):
+    tx = to_messages(spark.read.parquet(f"{tables}/account_transactions.parquet"), schemas.TRANSACTIONS_TOPIC)
+    rates = to_messages(spark.read.parquet(f"{tables}/exchange_rates.parquet"), schemas.RATES_TOPIC)
+    messages = spark.createDataFrame([], schemas.MESSAGES).unionByName(tx.unionByName(rates), allowMissingColumns=True)
+    path = tmp_path / "topic_messages.parquet"
+    if whole:
+        pq.write_table(messages.toArrow(), path)
+    else:
+        messages.write.parquet(str(path))
+    spark.read.parquet(f"{tables}/customer_profiles.parquet").write.parquet(str(tmp_path / "customer_profiles.parquet"))
+    assert [r.eur_amount for r in streams.transactions_in_eur_streamed_rates(spark, str(tmp_path)).collect()] == [10.0]
+    assert streams.rate_ingest(spark, str(tmp_path)).count() == 1
+
+
 def test_topic_with_another_name(spark, tables, tmp_path):
     tx = spark.read.parquet(f"{tables}/account_transactions.parquet")
     named = to_messages(tx, schemas.TRANSACTIONS_TOPIC).withColumn("topic", F.lit("bank.moves"))
