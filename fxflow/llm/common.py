@@ -18,14 +18,17 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, group_bytes: int | None = None) -> DataFrame:
     """``df`` written to the shared folder and read back.
 
     This cuts the lineage: later steps read the files, also after executors
     were lost, and rows whose order was arbitrary stay as they were written.
+    A reader holds thousands of rows at once, but only of one row group; ``group_bytes`` keeps
+    these groups small where single rows are large.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    writer = df.write if group_bytes is None else df.write.option("parquet.block.size", group_bytes)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

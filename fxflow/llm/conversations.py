@@ -49,6 +49,9 @@ _PACK = ("pack string, input_ids array<int>, position_ids array<int>,"
          " conversations array<struct<conv_id:long,segment:int>>")
 
 
+_GROUP_BYTES = 4 << 20  # of packs that are read at once
+
+
 class _Pack:
     """The part of the tree written so far, and the path to its last conversation."""
 
@@ -132,11 +135,12 @@ def prefix_tree_packs(turns: DataFrame, vocabulary: str, pack_tokens: int = 8192
         F.coalesce(text_col, blank).alias("text"))))
     # Turn by turn, a hash of each: sorted by this path, neighbours share the longest beginnings.
     step = lambda t: F.substring(F.sha1(F.concat_ws("\n", t["role"], t["text"])), 1, 16)
-    conversations = (turns.groupBy(F.col(id_col).alias("conv_id")).agg(ordered.alias("turns"))
+    said = F.transform(ordered, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
+    conversations = (turns.groupBy(F.col(id_col).alias("conv_id")).agg(said.alias("turns"))
                      .withColumn("path", F.array_join(F.transform("turns", step), "")))
     in_tree_order = conversations.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
     return stored(in_tree_order.select(F.col("conv_id").cast("string"), "turns")  # pandas rounds large ids beside missing ones
-                  .mapInPandas(_packs(vocabulary, pack_tokens, pack_conversations), _PACK), "chat-packs")
+                  .mapInPandas(_packs(vocabulary, pack_tokens, pack_conversations), _PACK), "chat-packs", _GROUP_BYTES)
 
 
 def _summaries(vocabulary: str):
@@ -170,6 +174,6 @@ def _summaries(vocabulary: str):
 def conversation_digests(packs: DataFrame, vocabulary: str) -> DataFrame:
     """Read every conversation back from the packs' tokens and return its digest."""
     as_text = lambda c: F.struct(c["conv_id"].cast("string").alias("conv_id"), c["segment"].alias("segment"))
-    packs = packs.withColumn("conversations", F.transform("conversations", as_text))
+    packs = packs.select("input_ids", "segments", F.transform("conversations", as_text).alias("conversations"))
     return packs.mapInPandas(_summaries(vocabulary), (
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"))

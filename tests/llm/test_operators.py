@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,6 +123,30 @@ def test_chat_round_trip(spark):
     assert conversations.prefix_tree_packs(turns.limit(0), default_vocabulary()).count() == 0
 
 
+@pytest.fixture
+def one_partition(spark):
+    """Shuffles give one partition, so that their results are written to one file."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_chat_packs_are_read_in_small_groups(spark, one_partition):
+    # Made-up turns of several thousand tokens each.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("aeinrst", k=3)) for _ in range(3000)]
+    rows = [(n, 0, "user", " ".join(rng.choices(words, k=6000))) for n in range(400)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    packs = conversations.prefix_tree_packs(turns, default_vocabulary())
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in packs.inputFiles()]
+    sizes = [m.row_group(k).total_byte_size for m in files for k in range(m.num_row_groups)]
+    assert sum(sizes) > 10e6 and max(sizes) < 8e6
+    digests = conversations.conversation_digests(packs, default_vocabulary()).collect()
+    want = {n: hashlib.sha256(f"user\n{text}\n".encode()).hexdigest() for n, _, _, text in rows}
+    assert {r.conv_id: r.turns_sha256 for r in digests} == want
+
+
 def test_archive_round_trip(spark):
     long = "é" * 600
     rows = [(1, "http://a/ b", long), (5, None, long), (3, "u", long), (2, "u", "short"), (4, "u", "short"), (6, "u", None)]
