@@ -26,7 +26,8 @@ from fxflow.llm.suffixes import repeated_starts
 
 _PIECE = 64
 _PLACE_BITS = 24
-_BLOCK = 1 << 22  # bytes of a text, or of gathered passages, that are handled at once
+_BLOCK = 1 << 22  # bytes of a text that are handled at once
+_GATHERED_BYTES = 1 << 20  # of passages that are sorted at once, which takes about eighty times their size
 _GATHERED_PASSAGES = 40_000  # sharing an anchor; more of them are compared by their strings' digests
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _END = b"\xff"  # in no UTF-8 text
@@ -137,7 +138,7 @@ def _compare(length: int):
         rows, size = [], 0
         for batch in batches:
             for row in batch.itertuples(index=False):
-                if size >= _BLOCK and row.anchor != rows[-1].anchor:  # an anchor's passages stay together
+                if size >= _GATHERED_BYTES and row.anchor != rows[-1].anchor:  # an anchor's passages stay together
                     yield spans(rows)
                     rows, size = [], 0
                 rows.append(row)

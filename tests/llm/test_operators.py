@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -320,6 +321,17 @@ def test_repeated_strings(docs, texts, empty, gathered):
     assert repeats.removal_digests(empty).count() == 0
 
 
+def test_passages_are_sorted_in_small_parts(monkeypatch):
+    sizes, rng = [], random.Random(6)
+    monkeypatch.setattr(repeats, "repeated_starts", lambda text, *rest: sizes.append(len(text)) or repeated_starts(text, *rest))
+    passages = [rng.randbytes(300).replace(b"\xff", b"a") for _ in range(5000)]
+    rows = [(2 * n + k, 0, 0, n, True, data[k:]) for n, data in enumerate(passages) for k in (0, 1)]
+    batch = pd.DataFrame(rows, columns=["doc", "mark", "first", "anchor", "single", "data"])
+    found = pd.concat(repeats._compare(200)(iter([batch])))
+    assert max(sizes) < 1.1 * (1 << 20)
+    assert sorted(zip(found["doc"], found["start"], found["end"])) == [(d, 1 - d % 2, 300 - d % 2) for d in range(10_000)]
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(800, 16)).astype(np.float32)
