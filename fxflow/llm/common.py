@@ -10,6 +10,9 @@ from fxflow.workspace import new_run_dir
 #: Tables of at most this many rows may be broadcast, after their rows are counted.
 MAX_BROADCAST_ROWS = 500_000
 
+#: Entries of at most 50 bytes that the lists in such a table may hold in all.
+MAX_BROADCAST_ENTRIES = 2_000_000
+
 #: Characters of scripts that put no blanks between words, as a range in regular expressions.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 
@@ -43,9 +46,11 @@ def map_keeping_ids(df: DataFrame, run, schema: str, *ids: str) -> DataFrame:
     return mapped.withColumns({c: F.col(c).cast(df.schema[c].dataType) for c in ids})
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table for broadcast if its counted rows allow it; else joins shuffle."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, lists: str | None = None) -> DataFrame:
+    """Mark a stored table for broadcast if its counted rows, and the entries of its column ``lists``, allow it; else joins shuffle."""
+    entries = F.size(lists) if lists else F.lit(0)
+    rows, held = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(entries), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and held <= MAX_BROADCAST_ENTRIES else df
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxflow.llm.bitmaps import bitmap, marked
@@ -163,12 +163,22 @@ def _row_key(id_col: str, text_col: str) -> list[Column]:
     return [F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("doc"), F.xxhash64(text_or_empty(text_col)).alias("mark")]
 
 
+def _joined(spans: DataFrame) -> DataFrame:
+    """The spans of each text, with those that overlap or touch joined into one; a long repeated string has one for every passage in it."""
+    in_text = Window.partitionBy("doc", "mark").orderBy("start", "end")
+    covered = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    # Equal rows of a text without an id have the same spans: they are dropped before those of a text meet.
+    return (spans.distinct().withColumn("opens", F.when(F.col("start") <= covered, 0).otherwise(1))
+            .withColumn("run", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .groupBy("doc", "mark", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")))
+
+
 def repeated_spans(docs: DataFrame, length: int = 200, gathered: int = _GATHERED_PASSAGES, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Spans of every text that are covered by strings of ``length`` bytes which also start elsewhere.
 
     One row per text that has any: ``doc`` (its id, 0 for null) and ``mark`` (a hash of it),
-    with ``spans``, which may overlap.  ``length`` is at least 128.
+    with ``spans``, which neither overlap nor touch.  ``length`` is at least 128.
     """
     texts = docs.select(*_row_key(id_col, text_col), text_or_empty(text_col).alias("text"))
     repeated = stored(texts.select("text").mapInPandas(_count_anchors(length), "anchor long, n long")
@@ -190,7 +200,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, gathered: int = _GATHERED
     shared = stored(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("passages")).where("passages > 1"), "shared-anchors")
     wanted = (distinct.join(shared, "anchor").select("at.*", "anchor", (F.col("n") == 1).alias("single"))
               .groupBy("doc", "mark").agg(F.collect_list(F.struct("first", "last", "anchor", "single")).alias("wanted")))
-    wanted = broadcast_if_small(stored(wanted, "wanted-passages"))
+    wanted = broadcast_if_small(stored(wanted, "wanted-passages"), lists="wanted")
     cut = stored(texts.join(wanted, ["doc", "mark"]).select("doc", "mark", "text", "wanted").dropDuplicates(["doc", "mark"])
                  .mapInPandas(_cut_out(length), "doc long, mark long, first long, anchor long, single boolean, data binary"),
                  "cut-passages")
@@ -207,7 +217,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, gathered: int = _GATHERED
         twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
         found = found.union(strings.where("single").join(twice, "string", "left_semi")
                             .select("doc", "mark", "start", (F.col("start") + length).alias("end")))
-    return stored(found.groupBy("doc", "mark").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
+    return stored(_joined(found).groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
 
 
 def _kept(data: bytes, spans) -> tuple[bytes, int]:
@@ -223,7 +233,8 @@ def _kept(data: bytes, spans) -> tuple[bytes, int]:
 
 def _with_spans(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
     """``docs`` with the columns ``__doc``, ``__mark`` and ``__spans``."""
-    spans = broadcast_if_small(repeated_spans(docs, length, id_col=id_col, text_col=text_col).toDF("__doc", "__mark", "__spans"))
+    spans = broadcast_if_small(repeated_spans(docs, length, id_col=id_col, text_col=text_col).toDF("__doc", "__mark", "__spans"),
+                               lists="__spans")
     doc, mark = _row_key(id_col, text_col)
     return docs.withColumns({"__doc": doc, "__mark": mark}).join(spans, ["__doc", "__mark"], "left")
 
@@ -255,12 +266,13 @@ def without_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
     """``docs`` with the repeated strings taken out of their texts; characters cut in half go too."""
     @F.pandas_udf("string")
     def kept(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([t if s is None else _kept(t.encode("utf-8"), s)[0].decode("utf-8", "ignore")
+        return pd.Series([None if s is None else _kept(t.encode("utf-8"), s)[0].decode("utf-8", "ignore")
                           for t, s in zip(texts, spans)], dtype=object)
 
     marked = _with_spans(docs, id_col, text_col, length)
+    cut = F.when(F.col("__spans").isNotNull(), F.col(text_col))  # the function gets all rows, but no text that stays whole
     return marked.withColumn(text_col, F.when(F.col("__spans").isNull(), F.col(text_col))
-                             .otherwise(kept(text_or_empty(text_col), "__spans"))).select(docs.columns)
+                             .otherwise(kept(cut, "__spans"))).select(docs.columns)
 
 
 def document_repeats(spark, folder: str) -> DataFrame:

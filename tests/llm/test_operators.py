@@ -321,6 +321,20 @@ def test_repeated_strings(docs, texts, empty, gathered):
     assert repeats.removal_digests(empty).count() == 0
 
 
+def test_spans_of_a_long_repeat_are_joined(spark):
+    """Made-up texts, of which two share long passages; rows may repeat."""
+    rng = random.Random(8)
+    long, short = _prose(rng, 2000), _prose(rng, 60)
+    # What stands beside the passages differs, so that they end where they are meant to.
+    rows = [(1, f"0{long}1{short}2"), (2, f"a{short}b{long}c"), (3, _prose(rng, 300)), (None, f"A{long}B"), (None, f"A{long}B")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    n, m = len(long.encode()), len(short.encode())
+    got = sorted((r.doc, sorted(map(tuple, r.spans))) for r in repeats.repeated_spans(docs).collect())
+    assert got == [(0, [(0, n + 2)]), (1, [(1, n + 1), (n + 2, n + m + 2)]), (2, [(1, m + 1), (m + 2, n + m + 2)])]
+    left = Counter((r.doc_id, r.text) for r in repeats.without_repeats(docs).collect())
+    assert left == Counter([(1, "012"), (2, "abc"), rows[2], (None, ""), (None, "")])
+
+
 def test_passages_are_sorted_in_small_parts(monkeypatch):
     sizes, rng = [], random.Random(6)
     monkeypatch.setattr(repeats, "repeated_starts", lambda text, *rest: sizes.append(len(text)) or repeated_starts(text, *rest))
