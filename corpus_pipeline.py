@@ -10,10 +10,13 @@ about rows by it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxflow.llm.common import broadcast_if_small, stored, table
+from fxflow.llm.common import broadcast_if_small, small_batches, stored, table
 from fxflow.llm.decontamination import contained_items
 from fxflow.llm.near_duplicates import near_duplicates
 from fxflow.llm.packing import pack_documents
@@ -62,18 +65,27 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return pack_documents(docs, default_vocabulary())
 
 
-STAGES = [
+def _written(name: str, stage: Callable[[SparkSession, DataFrame, str], DataFrame]):
+    """``stage`` with its result written before it returns, while texts go to Python in small batches."""
+    @wraps(stage)
+    def write(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        with small_batches(spark):
+            return stored(stage(spark, docs, folder), f"pipeline-{name}")
+    return write
+
+
+STAGES = [(name, _written(name, stage)) for name, stage in [
     ("toxicity", drop_toxic),
     ("near-duplicates", drop_near_duplicates),
     ("repeated-strings", cut_repeats),
     ("decontamination", drop_benchmark_leaks),
     ("packing", pack),
-]
+]]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents in ``folder``; returns what the last one wrote."""
     docs = table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), f"pipeline-{name}")
+    for _, stage in STAGES:
+        docs = stage(spark, docs, folder)
     return docs

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,25 @@ def stored(df: DataFrame, name: str, group_bytes: int | None = None) -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
+    """What runs meanwhile hands rows to Python in batches of about ``size`` bytes; afterwards the session's own bound holds again.
+
+    Spark's usual batches of 10,000 rows are tens of MB of text.  Executors and their Python workers hold
+    several copies of a batch and keep most of that memory for later ones.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, size)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def map_keeping_ids(df: DataFrame, run, schema: str, *ids: str) -> DataFrame:
     """``df.mapInPandas(run, schema)`` in which the columns ``ids`` travel as text.
 

@@ -415,6 +415,23 @@ def test_pipeline_stages_keep_columns(spark, docs, texts):
     assert cut.where("doc_id = 29").first().text == ""
 
 
+def test_pipeline_sends_texts_to_python_in_small_batches(spark, monkeypatch, tmp_path):
+    """Made-up long texts; one in a batch of 6 MB or more is scored as toxic."""
+    @F.pandas_udf("double")
+    def score_by_batch(texts: pd.Series) -> pd.Series:
+        return pd.Series([0.4 if texts.str.len().sum() < 6_000_000 else 0.6] * len(texts))
+
+    monkeypatch.setattr(corpus_pipeline, "learn_toxicity", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline, "toxicity_score", lambda _: score_by_batch("text"))
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.range(0, 400, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 10_000).alias("text"))
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    left = dict(corpus_pipeline.STAGES)["toxicity"](spark, docs, str(tmp_path))
+    assert spark.conf.get(key) == before
+    assert left.count() == 400  # also when it is read later, with the session's own batches
+
+
 def test_pipeline_keeps_one_of_repeated_rows(spark, tmp_path):
     """Made-up rows whose ids are repeated or missing."""
     rng = random.Random(5)
