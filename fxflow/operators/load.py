@@ -12,6 +12,7 @@ and the first reason that applies:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,12 +58,16 @@ def load_transactions(spark: SparkSession, files: str, target: str) -> None:
     parsed_records(read_csv_records(spark, files, _COLUMNS)).write.mode("overwrite").parquet(staged)
     records = spark.read.parquet(staged)
     good = records.where("reason is null")
-    ids = by_id(good)
-    ids.where("same").select("row.*").write.mode("overwrite").parquet(f"{target}/transactions")
-    conflicts = good.join(ids.where("not same").select("transaction_id"), "transaction_id", "left_semi")
+    ids = by_id(good).select("row.*", "same").persist(StorageLevel.DISK_ONLY)  # grouped once, for both tables
+    ids.where("same").drop("same").write.mode("overwrite").parquet(f"{target}/transactions")
+    conflicting = ids.where("not same").select("transaction_id").persist(StorageLevel.DISK_ONLY)
+    conflicting.count()  # once their size is known, Spark need not shuffle all records to find those of a few ids
+    conflicts = good.join(conflicting, "transaction_id", "left_semi")
     (records.where("reason is not null").select("raw", "reason")
      .unionByName(conflicts.select("raw", F.lit("conflicting_id").alias("reason")))
      .write.mode("overwrite").parquet(f"{target}/quarantine"))
+    conflicting.unpersist()
+    ids.unpersist()
 
 
 def loaded_transactions(spark: SparkSession, target: str) -> DataFrame:

@@ -4,7 +4,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from fxflow.operators import load
 from fxflow.operators.load import load_rejects, load_transactions, loaded_transactions
 
 HEADER = "amount,transaction_id,currency,transaction_date,extra,customer_id,transaction_type\n"
@@ -46,3 +48,19 @@ def test_each_bad_record_has_its_first_reason(spark, tmp_path):
 def test_headers_decide(spark, tmp_path):
     with pytest.raises(ValueError, match="customer_id"):
         _load(spark, tmp_path, "transaction_id,amount\nt1,1\n")
+
+
+def test_records_are_grouped_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "in.csv").write_text(HEADER + "1,t1,EUR,2023-01-02,,c,in\n1,t1,EUR,2023-01-02,,c,out\n1,t2,EUR,2023-01-02,,c,in\n")
+    grouped, by_id = spark.sparkContext.accumulator(0), load.by_id
+
+    @F.udf("boolean")
+    def seen(_):
+        grouped.add(1)
+        return True
+
+    monkeypatch.setattr(load, "by_id", lambda rows: by_id(rows.where(seen("transaction_id"))))
+    load_transactions(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
+    assert grouped.value == 3
+    assert [r.transaction_id for r in loaded_transactions(spark, str(tmp_path / "out")).collect()] == ["t2"]
+    assert load_rejects(spark, str(tmp_path / "out")).count() == 2
