@@ -7,6 +7,9 @@ is simply run again.  Rows without a date form a month of their own.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,9 +18,29 @@ MONTH = ["year", "month"]
 _MONTHS = T.StructType([*[T.StructField(c, T.IntegerType()) for c in MONTH], T.StructField("load", T.IntegerType())])
 
 
+@contextmanager
+def _months_side_by_side(spark: SparkSession, most: int = 1000) -> Iterator[None]:
+    """What is written meanwhile goes to its month's file row by row; afterwards the session's own setting holds again.
+
+    Otherwise each task first sorts its rows by month.  It then holds them whole, many times their size in a file, and
+    spills.  Open files hold encoded columns only.  A task with over ``most`` months sorts the rest of its rows.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, most)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def _replace(df: DataFrame, path: str, load: int, *partitions: str) -> None:
-    (df.withColumn("load", F.lit(load)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load", *partitions).parquet(path))
+    with _months_side_by_side(df.sparkSession):
+        (df.withColumn("load", F.lit(load)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load", *partitions).parquet(path))
 
 
 def write_load(store: str, load: int, tables: dict[str, DataFrame], months: DataFrame | None = None) -> None:

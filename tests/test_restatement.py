@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 from decimal import Decimal
 
 import pytest
@@ -12,6 +13,7 @@ from fxflow.plans import inputs
 from fxflow.plans.restatement import fact_restatement, known_customers, published_quotes
 from fxflow.sinks import loads
 from tests.compare import normalize
+from tests.events import logged_events, plans
 
 JAN, FEB, MAR = dt.date(2023, 1, 5), dt.date(2023, 2, 5), dt.date(2023, 3, 5)
 
@@ -59,6 +61,20 @@ def test_only_changed_months_are_written(spark, tmp_path, transactions, monkeypa
     assert restatement.restate(spark, store, new, after, after).count() == 0
 
 
+def test_months_are_written_without_a_sort(spark, tmp_path, transactions):
+    quotes = _quotes(spark, ("EUR", JAN, "1.2"), ("USD", JAN, "1.5"), ("EUR", FEB, "1.2"))
+    customers = spark.createDataFrame([("c1", "France", 30, "F")], schemas.CUSTOMERS)
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    with logged_events(spark, tmp_path / "log") as events:
+        restatement.first_load(transactions.coalesce(1), customers, quotes, str(tmp_path / "store"))
+    written = [p for p in plans(events) if "InsertIntoHadoopFsRelationCommand" in p]
+    assert len(written) == 3 and not any(re.search(r"WriteFiles.*\n\W*Sort", p) for p in written)
+    assert spark.conf.get(key) == before
+    assert restatement.stored_facts(spark, str(tmp_path / "store")).count() == 4
+    assert restatement.waiting_transactions(spark, str(tmp_path / "store")).count() == 5
+
+
 def test_changes_turn_first_facts_into_a_full_rebuild(spark, sf001, tmp_path):
     changes = fact_restatement(spark, sf001, str(tmp_path))
     want = conversion.convert(inputs.transactions(spark, sf001), known_customers(spark, sf001), published_quotes(spark, sf001))
