transactions_in_eur_streamed_rates: decode each batch once

Symptom: each micro-batch of transactions_in_eur_streamed_rates decoded its messages twice, for the tables and for the days they touch, and worked out the latest quotes twice.
Evidence: the plans of one run over 122,373 messages hold four decoding steps and two windows over the quotes; it read 370,430 rows.
Fix: decoded messages are kept on disk while the batch runs, and the latest quotes are kept and sent to all tasks only if they are few.
Effect: at 1 GB of input CPU 1004 -> 864 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 1.91 GB, longest task 40 -> 41 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 4699 -> 3802 s, shuffle 4.01 -> 4.01 GB, spill 0.89 -> 0.53 GB, read 21.49 -> 11.41 GB, longest task 90 -> 103 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1043 -> 881 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 1.91 GB, longest task 46 -> 44 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -16,12 +16,14 @@ transactions are pruned to the touched days by dynamic partition pruning.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fxflow import schemas
 from fxflow.operators import conversion, decode
+from fxflow.operators.joins import bounded_broadcast
 from fxflow.sinks.tables import trigger_options
 from fxflow.streaming import ingest
 from fxflow.streaming.source import TopicSource
@@ -45,9 +47,10 @@ def start(spark: SparkSession, source: TopicSource, customers: DataFrame, run_di
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        tx = decode.decode_transactions(batch).where(F.col("transaction_date").isNotNull())
+        # Messages are decoded once, for the tables and for the days they touch.
+        tx = decode.decode_transactions(batch).where(F.col("transaction_date").isNotNull()).persist(StorageLevel.DISK_ONLY)
         quotes = ingest.accepted_rates(ingest.rate_outcomes(batch, base), base).select(
-            "to_currency", "effective_date", "rate", *ORDER)
+            "to_currency", "effective_date", "rate", *ORDER).persist(StorageLevel.DISK_ONLY)
         tag = F.lit(batch_id).cast("long").alias("_batch")
         (tx.select("*", tag).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("transaction_date", "_batch").parquet(tx_path))
@@ -60,10 +63,11 @@ def start(spark: SparkSession, source: TopicSource, customers: DataFrame, run_di
         day_tx = stored.join(F.broadcast(touched), "transaction_date", "left_semi")
         q = latest_quotes(spark.read.schema(quotes.select("*", tag).schema).parquet(quote_path)
                           .where(F.col("_batch") <= batch_id))
-        facts = conversion.convert(day_tx, customers, F.broadcast(q))
+        facts = conversion.convert(day_tx, customers, bounded_broadcast(q))
         (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("transaction_date").parquet(facts_path))
-        batch.unpersist()
+        for kept in (q, quotes, tx, batch):
+            kept.unpersist()
 
     return (msgs.writeStream.foreachBatch(process).option("checkpointLocation", f"{run_dir}/checkpoint")
             .trigger(**trigger_options(trigger)).queryName("eur_streamed_rates").start())

@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxflow import cli, schemas
+from fxflow.operators import decode
 from fxflow.plans import streams
 from fxflow.sinks.topics import to_messages
+from fxflow.streaming import revisit
 from fxflow.streaming.source import TopicSource
 
 
@@ -47,6 +49,33 @@ def test_topic_stored_as_file_or_folder(spark, tables, tmp_path, whole):
     assert streams.rate_ingest(spark, str(tmp_path)).count() == 1
 
 
+def test_streamed_conversion_decodes_messages_once(spark, tables, tmp_path, monkeypatch):
+    rows = spark.read.parquet(f"{tables}/account_transactions.parquet")
+    undated = rows.withColumn("transaction_date", F.lit(None).cast("date"))  # dropped at once
+    tx = to_messages(rows.unionByName(rows).unionByName(undated), schemas.TRANSACTIONS_TOPIC)
+    rates = to_messages(spark.read.parquet(f"{tables}/exchange_rates.parquet"), schemas.RATES_TOPIC)
+    messages = tx.unionByName(rates).unionByName(rates)
+    (spark.createDataFrame([], schemas.MESSAGES).unionByName(messages, allowMissingColumns=True).coalesce(1)
+     .write.parquet(str(tmp_path / "topic")))
+    counts = {name: spark.sparkContext.accumulator(0) for name in ("transactions", "quotes")}
+
+    def counted(function, name, column):
+        count = counts[name]
+
+        @F.udf("boolean")
+        def seen(_):
+            count.add(1)
+            return True
+
+        return lambda rows: function(rows).where(seen(column))
+
+    monkeypatch.setattr(decode, "decode_transactions", counted(decode.decode_transactions, "transactions", "transaction_id"))
+    monkeypatch.setattr(revisit, "latest_quotes", counted(revisit.latest_quotes, "quotes", "rate"))
+    facts = streams.transactions_in_eur_streamed_rates(spark, tables, TopicSource(str(tmp_path / "topic")), str(tmp_path / "run"))
+    assert [r.eur_amount for r in facts.collect()] == [10.0, 10.0]
+    assert {name: count.value for name, count in counts.items()} == {"transactions": 2, "quotes": 1}
+
+
 def test_topic_with_another_name(spark, tables, tmp_path):
     tx = spark.read.parquet(f"{tables}/account_transactions.parquet")
     named = to_messages(tx, schemas.TRANSACTIONS_TOPIC).withColumn("topic", F.lit("bank.moves"))
